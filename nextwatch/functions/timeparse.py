@@ -24,12 +24,12 @@ def parse_log_time(token: Column | str) -> Column:
     def part(i: int) -> Column:
         return F.regexp_extract(token, LOG_TIME_PATTERN, i)
 
-    seconds = F.concat(part(6), F.lit("."), part(7)).cast("decimal(16,6)")
-    local = F.try_make_timestamp_ntz(part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-                                     part(4).cast("int"), part(5).cast("int"), seconds)
-    offset_h, offset_m = part(9).cast("int"), part(10).cast("int")
+    seconds = F.concat(part(6), F.lit("."), part(7)).try_cast("decimal(16,6)")
+    local = F.try_make_timestamp_ntz(part(1).try_cast("int"), part(2).try_cast("int"), part(3).try_cast("int"),
+                                     part(4).try_cast("int"), part(5).try_cast("int"), seconds)
+    offset_h, offset_m = part(9).try_cast("int"), part(10).try_cast("int")
     sign = F.when(part(8) == "-", F.lit(-1)).otherwise(F.lit(1))
     offset_minutes = sign * (offset_h * 60 + offset_m)
     valid_offset = (offset_h <= 18) & (offset_m <= 59)
-    utc = F.timestampadd("MINUTE", -offset_minutes, local)
+    utc = F.timestamp_add("MINUTE", -offset_minutes, local)
     return F.when(ok & valid_offset, utc)
