@@ -83,4 +83,34 @@ def stage_tables(spark: SparkSession, work_dir: str) -> HybridTables:
 
 
 def users_of(df: DataFrame) -> DataFrame:
+    """Distinct non-null user ids of ``df``."""
     return df.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+
+
+class TableExists(FileExistsError):
+    """A saved table is already at the target path and overwriting was not asked for."""
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def save_neighbor_tables(fitted: HybridTables, path: str, overwrite: bool = False) -> None:
+    """Save the neighbor and popular tables under ``path``; refuse to replace a saved set by default."""
+    spark = fitted.cooccurrence.sparkSession
+    if _exists(spark, path) and not overwrite:
+        raise TableExists(f"{path} already holds saved tables; pass overwrite=True to replace them")
+    mode = "overwrite" if overwrite else "errorifexists"
+    fitted.cooccurrence.write.mode(mode).parquet(f"{path}/cooccurrence_neighbors")
+    fitted.content.write.mode(mode).parquet(f"{path}/content_neighbors")
+    fitted.popular.write.mode(mode).parquet(f"{path}/popular_titles")
+
+
+def load_neighbor_tables(spark: SparkSession, path: str, interactions: DataFrame) -> HybridTables:
+    """Saved neighbor and popular tables, paired with current ``interactions`` for scoring."""
+    return HybridTables(interactions, spark.read.parquet(f"{path}/popular_titles"),
+                        spark.read.parquet(f"{path}/cooccurrence_neighbors"),
+                        spark.read.parquet(f"{path}/content_neighbors"))

@@ -6,18 +6,25 @@ DuckDB and compare with the Spark results.
 """
 
 # Shared steps: first delivery per event, activity with both ids, interactions.
-_BASE = """
+def _base(train_before: str | None = None) -> str:
+    """CTEs ``dedup``, ``act_all``, ``act`` (ts before ``train_before`` if given) and ``inter``."""
+    cut = f" WHERE ts < TIMESTAMP '{train_before}'" if train_before else ""
+    return f"""
 dedup AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS rn FROM watch_events)
   WHERE rn = 1),
-act AS (SELECT * FROM dedup WHERE user_id IS NOT NULL AND anime_id IS NOT NULL),
+act_all AS (SELECT * FROM dedup WHERE user_id IS NOT NULL AND anime_id IS NOT NULL),
+act AS (SELECT * FROM act_all{cut}),
 inter AS (
   SELECT user_id, anime_id, count(*) AS n_events,
          CAST(sum(CASE WHEN watched_sec > 0 THEN watched_sec ELSE 0 END) AS BIGINT) AS strength,
          min(ts) AS first_ts, max(ts) AS last_ts
   FROM act GROUP BY user_id, anime_id)"""
 
+
+_BASE = _base()
+
 _FEATURES = r"""
 feat AS (
   SELECT anime_id, features, CAST(len(features) AS INTEGER) AS n_features FROM (
@@ -99,8 +106,37 @@ popular AS (
     FROM (SELECT anime_id, count(*) AS n_users FROM inter GROUP BY anime_id))
   WHERE rank <= 100)"""
 
-_ALL_SCORES = ",".join([_BASE, _FEATURES, _HISTORY, _COOC, _jaccard("ct", True),
-                        _scores("sco", "co"), _scores("sct", "ct"), _BLEND, _POPULAR])
+
+def all_scores(train_before: str | None = None) -> str:
+    """CTEs of the whole hybrid up to ``blend`` and ``popular``, fitted on activity before a cutoff."""
+    return ",".join([_base(train_before), _FEATURES, _HISTORY, _COOC, _jaccard("ct", True),
+                     _scores("sco", "co"), _scores("sct", "ct"), _BLEND, _POPULAR])
+
+
+def recommend_for(users: str, k: int = 10) -> str:
+    """CTEs ending in ``recs``: top ``k`` of blended then popular titles for the user ids in CTE ``users``."""
+    return f"""
+model AS (
+  SELECT user_id, anime_id, score, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, anime_id) AS r
+  FROM blend WHERE user_id IN (SELECT user_id FROM {users})),
+top_model AS (SELECT * FROM model WHERE r <= {k}),
+n_model AS (
+  SELECT v.user_id, coalesce(max(m.r), 0) AS n FROM (SELECT DISTINCT user_id FROM {users}) v
+  LEFT JOIN top_model m USING (user_id) GROUP BY v.user_id),
+fill_candidates AS (
+  SELECT v.user_id, p.anime_id, p.rank FROM (SELECT DISTINCT user_id FROM {users}) v CROSS JOIN popular p
+  WHERE NOT EXISTS (SELECT 1 FROM inter i WHERE i.user_id = v.user_id AND i.anime_id = p.anime_id)
+    AND NOT EXISTS (SELECT 1 FROM blend b WHERE b.user_id = v.user_id AND b.anime_id = p.anime_id)),
+fill AS (
+  SELECT user_id, anime_id, row_number() OVER (PARTITION BY user_id ORDER BY rank) AS fr FROM fill_candidates),
+recs AS (
+  SELECT user_id, CAST(r AS INTEGER) AS rank, anime_id, score, 'model' AS origin FROM top_model
+  UNION ALL
+  SELECT f.user_id, CAST(n.n + f.fr AS INTEGER), f.anime_id, CAST(0 AS BIGINT), 'popular'
+  FROM fill f JOIN n_model n USING (user_id) WHERE n.n + f.fr <= {k})"""
+
+
+_ALL_SCORES = all_scores()
 
 DEDUPE_WATCH_EVENTS_SQL = f"WITH {_BASE} SELECT * FROM dedup"
 
@@ -124,24 +160,7 @@ SCORE_FROM_CONTENT_SQL = f"WITH {_ALL_SCORES} SELECT * FROM sct"
 
 BLEND_SCORES_SQL = f"WITH {_ALL_SCORES} SELECT * FROM blend"
 
-RECOMMEND_NEXT_SQL = f"""WITH {_ALL_SCORES},
-model AS (
-  SELECT user_id, anime_id, score, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, anime_id) AS r
-  FROM blend WHERE user_id IN (SELECT user_id FROM viewers)),
-top_model AS (SELECT * FROM model WHERE r <= 10),
-n_model AS (
-  SELECT v.user_id, coalesce(max(m.r), 0) AS n FROM viewers v LEFT JOIN top_model m USING (user_id)
-  GROUP BY v.user_id),
-fill_candidates AS (
-  SELECT v.user_id, p.anime_id, p.rank FROM viewers v CROSS JOIN popular p
-  WHERE NOT EXISTS (SELECT 1 FROM inter i WHERE i.user_id = v.user_id AND i.anime_id = p.anime_id)
-    AND NOT EXISTS (SELECT 1 FROM blend b WHERE b.user_id = v.user_id AND b.anime_id = p.anime_id)),
-fill AS (
-  SELECT user_id, anime_id, row_number() OVER (PARTITION BY user_id ORDER BY rank) AS fr FROM fill_candidates)
-SELECT user_id, CAST(r AS INTEGER) AS rank, anime_id, score, 'model' AS origin FROM top_model
-UNION ALL
-SELECT f.user_id, CAST(n.n + f.fr AS INTEGER), f.anime_id, CAST(0 AS BIGINT), 'popular'
-FROM fill f JOIN n_model n USING (user_id) WHERE n.n + f.fr <= 10"""
+RECOMMEND_NEXT_SQL = f"WITH {_ALL_SCORES}, {recommend_for('viewers')} SELECT * FROM recs"
 
 POPULAR_BY_GENRE_SQL = f"""WITH {_BASE}, {_FEATURES},
 aud AS (SELECT anime_id, count(*) AS n_users FROM inter GROUP BY anime_id),
