@@ -85,3 +85,43 @@ def content_neighbors_by_block(features: DataFrame, titles: DataFrame, block_col
     """Jaccard genre neighbors only between titles sharing ``block_col`` (e.g. studio)."""
     blocked = features.join(titles.select("anime_id", block_col), "anime_id")
     return jaccard_neighbors(blocked, n=n, block_col=block_col, spread=spread)
+
+
+def minhash_similar_pairs(features: DataFrame, threshold: int = 600_000, bands: int = 60, rows: int = 5,
+                          spread: int = 8) -> DataFrame:
+    """Title pairs whose Jaccard similarity is at least ``threshold`` millionths, found by banded MinHash.
+
+    Titles with identical feature sets are collapsed first, so a popular set
+    costs one signature.  Each distinct set gets ``bands * rows`` MinHash
+    values (built-in 64-bit hashes); sets sharing any band's hash become
+    candidates and are verified exactly, so no pair below the threshold is
+    returned.  A pair at similarity s is found with probability
+    1 - (1 - s^rows)^bands (above 99% at s = 0.6 with the defaults).
+    Output: ``anime_id < neighbor_id`` with the exact ``sim``.
+    """
+    titled = features.where(F.col("n_features") > 0).select("anime_id", "features")
+    sets = titled.select("features").distinct()
+    n_hashes = bands * rows
+    signature = F.transform(F.sequence(F.lit(0), F.lit(n_hashes - 1)),
+                            lambda j: F.array_min(F.transform("features", lambda f: F.xxhash64(f, j))))
+    band_keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
+                            lambda b: F.struct(b.alias("band"),
+                                               F.xxhash64(F.slice("sig", b * rows + 1, rows)).alias("bucket")))
+    buckets = (sets.withColumn("sig", signature)
+               .select("features", F.explode(band_keys).alias("k"))
+               .select("features", "k.band", "k.bucket"))
+    candidates = (pairs_within_groups(buckets, ["band", "bucket"], "features", spread=spread)
+                  .select(F.col("left_features").alias("f1"), F.col("right_features").alias("f2"))
+                  .distinct())
+    c = F.size(F.array_intersect("f1", "f2"))
+    sim = F.expr("CAST(size(array_intersect(f1, f2)) * 1000000 "
+                 "DIV (size(f1) + size(f2) - size(array_intersect(f1, f2))) AS BIGINT)")
+    close_sets = candidates.where(c > 0).select("f1", "f2", sim.alias("sim")).where(F.col("sim") >= threshold)
+    left = titled.select(F.col("features").alias("f1"), F.col("anime_id").alias("x"))
+    right = titled.select(F.col("features").alias("f2"), F.col("anime_id").alias("y"))
+    across = (close_sets.join(left, "f1").join(right, "f2")
+              .select(F.least("x", "y").alias("anime_id"), F.greatest("x", "y").alias("neighbor_id"), "sim"))
+    within = (pairs_within_groups(titled, ["features"], "anime_id", spread=spread)
+              .select(F.col("left_anime_id").alias("anime_id"), F.col("right_anime_id").alias("neighbor_id"),
+                      F.lit(1_000_000).cast("long").alias("sim")))
+    return across.unionByName(within)

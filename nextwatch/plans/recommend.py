@@ -111,3 +111,7 @@ def approx_title_audience(spark: SparkSession, root: str) -> DataFrame:
     # Sketches over the activity itself: the (viewer, title) pairs of interactions
     # without building that table; the sketches merge map-side, so a hot title is cheap.
     return popularity.approx_title_audience(_activity(spark, root))
+
+
+def minhash_content_neighbors(spark: SparkSession, root: str, threshold: int = 600_000) -> DataFrame:
+    return neighbors.minhash_similar_pairs(_features(spark, root), threshold)

@@ -45,3 +45,23 @@ def test_approx_audience_within_five_percent(spark, odd_root):
     assert approx.keys() == exact.keys()
     for anime_id, n in exact.items():
         assert abs(approx[anime_id] - n) <= 0.05 * n
+
+
+_TRUE_PAIRS_SQL = recommend_sql.TITLE_FEATURES_SQL.replace("SELECT * FROM feat", """,
+tags AS (SELECT anime_id, n_features, unnest(features) AS g FROM feat WHERE n_features > 0),
+p AS (SELECT a.anime_id, b.anime_id AS neighbor_id, a.n_features AS na, b.n_features AS nb, count(*) AS c
+      FROM tags a JOIN tags b ON a.g = b.g AND a.anime_id < b.anime_id GROUP BY ALL)
+SELECT anime_id, neighbor_id, CAST(c * 1000000 // (na + nb - c) AS BIGINT) AS sim FROM p
+WHERE c * 1000000 // (na + nb - c) >= 600000""")
+
+
+@pytest.mark.parametrize("which", ["small_root", "odd_root"])
+def test_minhash_pairs_exact_sims_and_recall(spark, request, which):
+    from tests.oracle import rows_of_sql
+    root = request.getfixturevalue(which)
+    got = {(r.anime_id, r.neighbor_id): r.sim for r in recommend.minhash_content_neighbors(spark, root).collect()}
+    _, truth = rows_of_sql(root, _TRUE_PAIRS_SQL)
+    true_pairs = {(a, b): s for a, b, s in truth}
+    assert len(got) == len(set(got))
+    assert all(pair in true_pairs and true_pairs[pair] == sim for pair, sim in got.items())
+    assert len(got) >= 0.95 * len(true_pairs)

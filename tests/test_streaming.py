@@ -99,3 +99,18 @@ def test_watchlist_order_independent(spark, odd_root, tmp_path):
     out = str(tmp_path / "out")
     jobs.start_watchlist_stream(spark, str(landing), out, str(tmp_path / "ck"), max_files=1).awaitTermination()
     _same(jobs.read_watchlist(spark, out), lists.current_list(lists.list_states(changes)))
+
+
+def test_streams_match_reference_sql(spark, odd_root, tmp_path):
+    from nextwatch.plans import streams_sql
+    from tests.oracle import assert_same
+    assert_same(streams.trending_titles_stream(spark, odd_root, out_dir=str(tmp_path / "t")), odd_root,
+                streams_sql.TRENDING_TITLES_STREAM_SQL)
+    assert_same(streams.log_error_rate_stream(spark, odd_root, out_dir=str(tmp_path / "e")), odd_root,
+                streams_sql.LOG_ERROR_RATE_STREAM_SQL)
+    assert_same(streams.interactions_stream_job(spark, odd_root, out_dir=str(tmp_path / "i")), odd_root,
+                streams_sql.INTERACTIONS_STREAM_JOB_SQL)
+    assert_same(streams.log_stream_job(spark, odd_root, out_dir=str(tmp_path / "l")), odd_root,
+                streams_sql.LOG_STREAM_JOB_SQL)
+    assert_same(streams.watchlist_merge_stream(spark, odd_root, out_dir=str(tmp_path / "w")), odd_root,
+                streams_sql.WATCHLIST_MERGE_STREAM_SQL)
