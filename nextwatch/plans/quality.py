@@ -52,8 +52,11 @@ def watch_event_ingest_job(spark: SparkSession, root: str, out_dir: str | None =
     try:
         (checked.where(F.col("reason").isNotNull()).select("event_id", "reason", "ts", "received_at")
          .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
+        # Range partitioning keeps each task to a few dates (few files per task)
+        # while a busy date is still split across tasks by event_id.
         (checked.where(F.col("reason").isNull()).drop("reason")
          .withColumn("event_date", F.to_date("ts"))
+         .repartitionByRange("event_date", "event_id")
          .write.mode("overwrite").partitionBy("event_date").parquet(f"{out_dir}/clean"))
     finally:
         checked.unpersist()
