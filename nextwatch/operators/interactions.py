@@ -53,6 +53,41 @@ def holdout_pairs(interactions: DataFrame, cutoff: str | dt.datetime,
     return interactions.where(cond).select("user_id", "anime_id", "first_ts")
 
 
+def split_interactions(activity: DataFrame, cutoff: str | dt.datetime,
+                       until: str | dt.datetime | None = None) -> DataFrame:
+    """Training interactions and hold-out flags from one aggregation over activity.
+
+    One row per (user_id, anime_id) seen at all, with the interaction columns
+    computed over activity before ``cutoff`` only (``n_events`` 0 and null
+    times when there is none) and ``is_test``: the pair was first seen at or
+    after ``cutoff`` (and before ``until`` if given).  Train rows are those with
+    ``n_events > 0``.  Reading activity once serves both sides of the split.
+    """
+    cut = as_timestamp(cutoff)
+    before = F.col("ts") < cut
+    positive = F.when(F.col("watched_sec") > 0, F.col("watched_sec")).otherwise(F.lit(0)).cast("long")
+    test = F.min("ts") >= cut
+    if until is not None:
+        test = test & (F.min("ts") < as_timestamp(until))
+    return (activity.groupBy("user_id", "anime_id")
+            .agg(F.count_if(before).cast("long").alias("n_events"),
+                 F.sum(F.when(before, positive).otherwise(F.lit(0).cast("long"))).alias("strength"),
+                 F.min(F.when(before, F.col("ts"))).alias("first_ts"),
+                 F.max(F.when(before, F.col("ts"))).alias("last_ts"),
+                 F.min("ts").alias("first_seen"),
+                 test.alias("is_test")))
+
+
+def train_side(split: DataFrame) -> DataFrame:
+    """Training interactions of :func:`split_interactions`."""
+    return split.where(F.col("n_events") > 0).select(*INTERACTION_COLUMNS)
+
+
+def holdout_side(split: DataFrame) -> DataFrame:
+    """Hold-out pairs of :func:`split_interactions`: ``user_id, anime_id, first_ts``."""
+    return split.where(F.col("is_test")).select("user_id", "anime_id", F.col("first_seen").alias("first_ts"))
+
+
 def recent_history(interactions: DataFrame, n: int = 200) -> DataFrame:
     """Each viewer's ``n`` most recent titles by ``last_ts`` (ties by anime_id), with ``pos``."""
     ranked = top_per_group(interactions.select("user_id", "anime_id", "last_ts"), ["user_id"],

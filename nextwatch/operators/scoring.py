@@ -108,13 +108,13 @@ def recommend_next(viewers: DataFrame, blended: DataFrame, seen: DataFrame, popu
     n, so it is broadcast), never by pairing every viewer with every title.
     """
     viewer_ids = viewers.select("user_id").distinct()
-    model = top_per_group(blended.join(viewer_ids, "user_id", "left_semi"), ["user_id"],
-                          [F.col("score").desc(), F.col("anime_id").asc()], k)
+    scored = blended.join(viewer_ids, "user_id", "left_semi")
+    model = top_per_group(scored, ["user_id"], [F.col("score").desc(), F.col("anime_id").asc()], k)
     model = model.select("user_id", F.col("rank").cast("int"), "anime_id", "score",
                          F.lit("model").alias("origin"))
     pop = F.broadcast(popular.select("anime_id", F.col("rank").cast("int").alias("prank")))
     n_popular = popular.agg(F.coalesce(F.max("rank"), F.lit(0)).cast("int")).scalar()
-    n_model = model.groupBy("user_id").agg(F.max("rank").alias("n_model"))
+    n_model = scored.groupBy("user_id").agg(F.least(F.count(F.lit(1)), F.lit(k)).alias("n_model"))
     excluded = (seen.select("user_id", "anime_id")
                 .unionByName(blended.select("user_id", "anime_id"))
                 .join(pop, "anime_id")

@@ -12,7 +12,7 @@ from nextwatch.operators import evaluation, scoring
 from nextwatch.operators import events as ev
 from nextwatch.operators import interactions as inter
 from nextwatch.operators.popularity import popular_items
-from nextwatch.plans.hybrid import (fit_hybrid, hybrid_blend, hybrid_recommend, load_neighbor_tables,
+from nextwatch.plans.hybrid import (fit_content, fit_hybrid, hybrid_blend, hybrid_recommend, load_neighbor_tables,
                                     save_neighbor_tables, users_of)
 from nextwatch.session import new_run_dir
 from nextwatch.sources.tables import read_table
@@ -78,13 +78,15 @@ def train_interactions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _evaluate_hybrid(spark: SparkSession, root: str, cutoff: dt.datetime | str,
-                     until: dt.datetime | str | None, work_dir: str, k: int = K) -> DataFrame:
-    activity = _activity(spark, root)
-    test = inter.holdout_pairs(inter.build_interactions(activity), cutoff, until)
-    test.write.mode("overwrite").parquet(f"{work_dir}/test_pairs")
-    test = spark.read.parquet(f"{work_dir}/test_pairs")
-    fitted = fit_hybrid(inter.activity_before(activity, cutoff), read_table(spark, root, "titles"),
-                        work_dir=work_dir)
+                     until: dt.datetime | str | None, work_dir: str, k: int = K,
+                     content: DataFrame | None = None) -> DataFrame:
+    """Fit the hybrid on activity before ``cutoff`` and score it on the pairs first seen after it."""
+    split = inter.split_interactions(_activity(spark, root), cutoff, until)
+    split.write.mode("overwrite").parquet(f"{work_dir}/split")
+    split = spark.read.parquet(f"{work_dir}/split")
+    test = inter.holdout_side(split)
+    fitted = fit_hybrid(None, read_table(spark, root, "titles"), work_dir=work_dir,
+                        interactions=inter.train_side(split), content=content)
     recs = hybrid_recommend(fitted, users_of(test), k)
     return evaluation.ranking_metrics_per_user(recs, test, k)
 
@@ -112,19 +114,16 @@ def offline_evaluation_job(spark: SparkSession, root: str, out_dir: str | None =
 
 def popularity_baseline_metrics(spark: SparkSession, root: str, k: int = K) -> DataFrame:
     """Metrics of recommending the most popular titles (from training data) not yet seen."""
-    activity = _activity(spark, root)
-    train = inter.build_interactions(inter.activity_before(activity, CUTOFF))
-    test = inter.holdout_pairs(inter.build_interactions(activity), CUTOFF)
+    split = inter.split_interactions(_activity(spark, root), CUTOFF)
+    train, test = inter.train_side(split), inter.holdout_side(split)
     no_scores = train.select("user_id", "anime_id", F.lit(0).cast("long").alias("score")).limit(0)
     recs = scoring.recommend_next(users_of(test), no_scores, train, popular_items(train), k)
     return evaluation.mean_metrics(evaluation.ranking_metrics_per_user(recs, test, k))
 
 
 def random_baseline_precision(spark: SparkSession, root: str, k: int = K) -> DataFrame:
-    activity = _activity(spark, root)
-    train = inter.build_interactions(inter.activity_before(activity, CUTOFF))
-    test = inter.holdout_pairs(inter.build_interactions(activity), CUTOFF)
-    return evaluation.random_baseline_precision(train, test, k)
+    split = inter.split_interactions(_activity(spark, root), CUTOFF)
+    return evaluation.random_baseline_precision(inter.train_side(split), inter.holdout_side(split), k)
 
 
 def _next_month(day: dt.datetime) -> dt.datetime:
@@ -135,10 +134,11 @@ def rolling_cutoff_evaluation(spark: SparkSession, root: str, cutoffs: list[dt.d
                               k: int = K) -> DataFrame:
     """Backtest: one metrics row per monthly cutoff, test pairs first seen within the month after it."""
     run = new_run_dir(spark, "rolling-evaluation")
+    content = fit_content(read_table(spark, root, "titles"), f"{run}/catalog")
     rows = None
     for cutoff in cutoffs or ROLLING_CUTOFFS:
         work = f"{run}/{cutoff:%Y-%m-%d}"
-        per_user = _evaluate_hybrid(spark, root, cutoff, _next_month(cutoff), work, k)
+        per_user = _evaluate_hybrid(spark, root, cutoff, _next_month(cutoff), work, k, content=content)
         per_user.write.mode("overwrite").parquet(f"{work}/per_user")
         metrics = evaluation.mean_metrics(spark.read.parquet(f"{work}/per_user")).select(
             inter.as_timestamp(cutoff).alias("cutoff"), *evaluation.METRIC_COLUMNS)

@@ -31,6 +31,7 @@ class HybridTables:
     popular: DataFrame
     cooccurrence: DataFrame
     content: DataFrame
+    work_dir: str | None = None
 
 
 def _stage(df: DataFrame, work_dir: str | None, name: str, partition_by: str | None = None) -> DataFrame:
@@ -42,18 +43,32 @@ def _stage(df: DataFrame, work_dir: str | None, name: str, partition_by: str | N
     return out.repartition(partition_by) if partition_by else out
 
 
-def fit_hybrid(activity: DataFrame, titles: DataFrame, work_dir: str | None = None,
+def fit_content(titles: DataFrame, work_dir: str | None = None, n_neighbors: int = 20,
+                spread: int = 8) -> DataFrame:
+    """Studio-blocked genre neighbors; they depend on the catalog only, not on activity."""
+    return _stage(content_neighbors_by_block(title_features(titles), titles, "studio",
+                                             n=n_neighbors, spread=spread),
+                  work_dir, "content_neighbors")
+
+
+def fit_hybrid(activity: DataFrame | None, titles: DataFrame, work_dir: str | None = None,
                history_cap: int = 200, n_neighbors: int = 20, n_popular: int = 100,
-               spread: int = 8) -> HybridTables:
-    """Fit every stage of the hybrid on ``activity`` (deduplicated, non-null ids) and ``titles``."""
-    interactions = _stage(build_interactions(activity), work_dir, "interactions", partition_by="user_id")
+               spread: int = 8, interactions: DataFrame | None = None,
+               content: DataFrame | None = None) -> HybridTables:
+    """Fit every stage of the hybrid on ``activity`` (deduplicated, non-null ids) and ``titles``.
+
+    Pass ``interactions`` instead of ``activity`` when they are already built,
+    and ``content`` to reuse a content neighbor table fitted on the same catalog.
+    """
+    if interactions is None:
+        interactions = build_interactions(activity)
+    interactions = _stage(interactions, work_dir, "interactions", partition_by="user_id")
     popular = _stage(popular_items(interactions, n_popular), work_dir, "popular_titles")
     co = _stage(cooccurrence_neighbors(recent_history(interactions, history_cap), n_neighbors),
                 work_dir, "cooccurrence_neighbors")
-    content = _stage(content_neighbors_by_block(title_features(titles), titles, "studio",
-                                                n=n_neighbors, spread=spread),
-                     work_dir, "content_neighbors")
-    return HybridTables(interactions, popular, co, content)
+    if content is None:
+        content = fit_content(titles, work_dir, n_neighbors, spread)
+    return HybridTables(interactions, popular, co, content, work_dir)
 
 
 def hybrid_scores(fitted: HybridTables) -> DataFrame:
@@ -69,8 +84,13 @@ def hybrid_blend(fitted: HybridTables, weights: dict[str, int] | None = None) ->
 
 def hybrid_recommend(fitted: HybridTables, users: DataFrame, k: int = 10,
                      weights: dict[str, int] | None = None) -> DataFrame:
-    """Top ``k`` recommendations for every user_id in ``users``."""
-    return recommend_next(users, hybrid_blend(fitted, weights), fitted.interactions, fitted.popular, k)
+    """Top ``k`` recommendations for every user_id in ``users``.
+
+    The blended scores feed three per-viewer steps (ranking, counting and the
+    popular-fill exclusions), so with a ``work_dir`` they are written once.
+    """
+    blended = _stage(hybrid_blend(fitted, weights), fitted.work_dir, "blended_scores", partition_by="user_id")
+    return recommend_next(users, blended, fitted.interactions, fitted.popular, k)
 
 
 def stage_tables(spark: SparkSession, work_dir: str) -> HybridTables:

@@ -46,8 +46,16 @@ def recent_history(spark: SparkSession, root: str, n: int = 200) -> DataFrame:
     return inter.recent_history(_interactions(spark, root), n)
 
 
+def _staged_interactions(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Interactions written once to a run folder, for queries that read them more than once."""
+    path = f"{new_run_dir(spark, name)}/interactions"
+    _interactions(spark, root).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def cooccurrence_neighbors(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
-    return neighbors.cooccurrence_neighbors(inter.recent_history(_interactions(spark, root)), n)
+    history = inter.recent_history(_staged_interactions(spark, root, "cooccurrence"))
+    return neighbors.cooccurrence_neighbors(history, n)
 
 
 def title_features(spark: SparkSession, root: str) -> DataFrame:
@@ -100,7 +108,7 @@ def trending_titles(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
 
 
 def user_genre_profile(spark: SparkSession, root: str) -> DataFrame:
-    return popularity.user_genre_profile(_interactions(spark, root), _features(spark, root))
+    return popularity.user_genre_profile(_staged_interactions(spark, root, "genre-profile"), _features(spark, root))
 
 
 def cold_start_viewers(spark: SparkSession, root: str) -> DataFrame:
