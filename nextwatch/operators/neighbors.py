@@ -37,21 +37,16 @@ def cooccurrence_neighbors(history: DataFrame, n: int = 20) -> DataFrame:
     """Cosine similarity of titles' viewer sets, ``floor(c / sqrt(a*b) * 1e6 + 0.5)``, top ``n`` each.
 
     ``history`` holds (user_id, anime_id) pairs, normally :func:`recent_history`,
-    whose cap bounds each viewer's list.  Pairs are generated per viewer from
-    that bounded list (no self join), including the diagonal (x, x), whose
-    count is the title's audience; so the history is read once, the pair
-    counts are combined map-side, and ``a`` and ``b`` come from the same table.
+    whose cap bounds the self join to n^2 rows per viewer.  The join keeps
+    x <= y: the diagonal (x, x) counts each title's audience, so ``a`` and
+    ``b`` come from the same aggregation as ``c``, and pair counts are
+    combined map-side before their shuffle.
     """
-    lists = (history.groupBy("user_id")
-             .agg(F.array_sort(F.collect_list("anime_id")).alias("items"))
-             .withColumn("n", F.size("items")))
-    items = F.col("items")
-    upper = F.flatten(F.transform(F.sequence(F.lit(1), F.col("n")), lambda i: F.transform(
-        F.sequence(i, F.col("n")), lambda j: F.struct(F.element_at(items, i).alias("x"),
-                                                      F.element_at(items, j).alias("y")))))
-    counts = (lists.where(F.col("n") > 0).select(F.explode(upper).alias("p"))
-              .groupBy(F.col("p.x").alias("x"), F.col("p.y").alias("y"))
-              .agg(F.count(F.lit(1)).alias("c")))
+    held = history.select("user_id", "anime_id")
+    left = held.select("user_id", F.col("anime_id").alias("x"))
+    right = held.select("user_id", F.col("anime_id").alias("y"))
+    counts = (left.join(right, "user_id").where(F.col("x") <= F.col("y"))
+              .groupBy("x", "y").agg(F.count(F.lit(1)).alias("c")))
     audience = counts.where(F.col("x") == F.col("y")).select(F.col("x").alias("anime_id"), F.col("c").alias("a"))
     shared = counts.where(F.col("x") < F.col("y"))
     both = (_mirror(shared, ["c"])
