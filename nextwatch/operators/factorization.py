@@ -7,9 +7,10 @@ from its row id, and a table with one row per partition supplies the offsets.
 The mapping is saved with the model, so scoring later uses the same numbers.
 
 Excluding seen titles needs more than n candidates for viewers with a long
-history.  :func:`top_unseen` asks ALS for ``2^t >= n + seen`` candidates per
-viewer, grouping viewers into a few power-of-two tiers, so the cut is exact
-for every viewer and light viewers do not pay for heavy ones.
+history.  :func:`top_unseen` scores every item for each viewer inside the
+task that holds the viewer (seen items masked), so the cut is exact; for a
+catalog too large to broadcast it asks MLlib for ``2^t >= n + seen``
+candidates per viewer in power-of-two tiers instead.
 """
 
 from __future__ import annotations
@@ -64,9 +65,10 @@ def fit_factors(interactions: DataFrame, work_dir: str, rank: int = 16, reg_para
     items = spark.read.parquet(f"{work_dir}/item_index")
     ratings = (interactions.join(users, "user_id").join(items, "anime_id")
                .select("uidx", "iidx", F.col("strength").cast("float").alias("rating")))
+    blocks = max(1, spark.sparkContext.defaultParallelism)
     als = ALS(rank=rank, regParam=reg_param, alpha=alpha, maxIter=max_iter, seed=seed, implicitPrefs=True,
               userCol="uidx", itemCol="iidx", ratingCol="rating", nonnegative=False,
-              coldStartStrategy="drop", checkpointInterval=5)
+              coldStartStrategy="drop", checkpointInterval=5, numUserBlocks=blocks, numItemBlocks=blocks)
     params = {"rank": rank, "reg_param": reg_param, "alpha": alpha, "max_iter": max_iter, "seed": seed}
     return FactorModel(als.fit(ratings), users, items, params)
 
@@ -91,15 +93,85 @@ def load_factor_model(spark: SparkSession, path: str) -> FactorModel:
                        spark.read.parquet(f"{path}/item_index"), params)
 
 
+def _rank_block(users: "pd.DataFrame", item_ids, item_matrix, n: int, chunk: int):
+    """Top ``n`` unseen items for a batch of viewers: float32 dot products, seen items masked."""
+    import numpy as np
+    import pandas as pd
+
+    out_u, out_i, out_s, out_r = [], [], [], []
+    factors = np.stack(users["features"].to_numpy()).astype(np.float32) if len(users) else None
+    for start in range(0, len(users), chunk):
+        block = factors[start:start + chunk]
+        preds = block @ item_matrix.T
+        scores = np.rint(preds.astype(np.float64) * SCALE).astype(np.int64)
+        for row in range(block.shape[0]):
+            s = scores[row].copy()
+            seen = users["seen"].iat[start + row]
+            if seen is not None and len(seen):
+                s[np.searchsorted(item_ids, np.asarray(seen))] = 0
+            cand = np.flatnonzero(s > 0)
+            if len(cand) > n:
+                kth = np.partition(-s[cand], n - 1)[n - 1]
+                cand = cand[-s[cand] <= kth]
+            order = np.lexsort((item_ids[cand], -s[cand]))[:n]
+            chosen = cand[order]
+            out_u.append(np.full(len(chosen), users["uidx"].iat[start + row], dtype=np.int32))
+            out_i.append(item_ids[chosen].astype(np.int32))
+            out_s.append(s[chosen])
+            out_r.append(np.arange(1, len(chosen) + 1, dtype=np.int32))
+    if not out_u:
+        return pd.DataFrame({"uidx": [], "iidx": [], "score": [], "rank": []}).astype(
+            {"uidx": "int32", "iidx": "int32", "score": "int64", "rank": "int32"})
+    return pd.DataFrame({"uidx": np.concatenate(out_u), "iidx": np.concatenate(out_i),
+                         "score": np.concatenate(out_s), "rank": np.concatenate(out_r)})
+
+
 def top_unseen(fm: FactorModel, interactions: DataFrame, n: int = 100,
-               users: DataFrame | None = None) -> DataFrame:
+               users: DataFrame | None = None, max_broadcast_items: int = 1_000_000,
+               chunk: int = 512) -> DataFrame:
     """Per viewer known to the model: up to ``n`` unseen known titles by predicted preference.
 
     ``score`` is the prediction times 1,000,000 rounded to a long; only
     positive scores count; ranks follow score descending, then anime_id.
     ``users`` restricts the viewers (default: every viewer in ``interactions``).
+
+    Viewers' factors stay partitioned across tasks; the item factor matrix,
+    bounded by the catalog and checked against ``max_broadcast_items``, is
+    broadcast, and each task scores every item for its viewers in blocks of
+    ``chunk`` with seen titles masked, so the cut is exact for every viewer.
+    Beyond the broadcast bound, MLlib's blocked top-k is used instead.
     """
+    import numpy as np
+
+    from nextwatch.functions.sizing import fits_broadcast
+
+    spark = interactions.sparkSession
     wanted = (users if users is not None else interactions).select("user_id").distinct()
+    item_factors = fm.model.itemFactors
+    if not fits_broadcast(item_factors, max_broadcast_items):
+        return _top_unseen_by_tiers(fm, interactions, n, wanted)
+    rows = item_factors.orderBy("id").collect()
+    item_ids = np.array([r.id for r in rows], dtype=np.int64)
+    item_matrix = np.array([r.features for r in rows], dtype=np.float32).reshape(len(rows), -1)
+    shared = spark.sparkContext.broadcast((item_ids, item_matrix))
+    seen = (interactions.join(fm.users, "user_id").join(fm.items, "anime_id")
+            .groupBy("uidx").agg(F.collect_list("iidx").alias("seen")))
+    viewers = (wanted.join(fm.users, "user_id").select("uidx")
+               .join(fm.model.userFactors.withColumnRenamed("id", "uidx"), "uidx")
+               .join(seen, "uidx", "left"))
+
+    def score(batches):
+        ids, matrix = shared.value
+        for batch in batches:
+            yield _rank_block(batch, ids, matrix, n, chunk)
+
+    ranked = viewers.mapInPandas(score, "uidx int, iidx int, score long, rank int")
+    return (ranked.join(fm.users, "uidx").join(fm.items, "iidx")
+            .select("user_id", "rank", "anime_id", "score"))
+
+
+def _top_unseen_by_tiers(fm: FactorModel, interactions: DataFrame, n: int, wanted: DataFrame) -> DataFrame:
+    """MLlib top-k asking for ``2^t >= n + seen`` candidates per viewer, in power-of-two tiers."""
     seen_counts = interactions.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_seen"))
     need = (wanted.join(fm.users, "user_id").join(seen_counts, "user_id", "left")
             .select("user_id", "uidx",
