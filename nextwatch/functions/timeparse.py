@@ -17,18 +17,21 @@ LOG_TIME_PATTERN = (r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})\.(\d{6})"
 
 
 def parse_log_time(token: Column | str) -> Column:
-    """UTC ``timestamp_ntz`` of a strict log time token, or null when it is not one."""
+    """UTC ``timestamp_ntz`` of a strict log time token, or null when it is not one.
+
+    One regular expression checks the layout; the fields then sit at fixed
+    positions, so they are cut out with ``substring`` instead of more matching.
+    """
     token = F.col(token) if isinstance(token, str) else token
     ok = token.rlike(LOG_TIME_PATTERN)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(token, LOG_TIME_PATTERN, i)
+    def field(pos: int, size: int) -> Column:
+        return F.substring(token, pos, size).try_cast("int")
 
-    seconds = F.concat(part(6), F.lit("."), part(7)).try_cast("decimal(16,6)")
-    local = F.try_make_timestamp_ntz(part(1).try_cast("int"), part(2).try_cast("int"), part(3).try_cast("int"),
-                                     part(4).try_cast("int"), part(5).try_cast("int"), seconds)
-    offset_h, offset_m = part(9).try_cast("int"), part(10).try_cast("int")
-    sign = F.when(part(8) == "-", F.lit(-1)).otherwise(F.lit(1))
+    seconds = F.substring(token, 18, 9).try_cast("decimal(16,6)")
+    local = F.try_make_timestamp_ntz(field(1, 4), field(6, 2), field(9, 2), field(12, 2), field(15, 2), seconds)
+    offset_h, offset_m = field(28, 2), field(30, 2)
+    sign = F.when(F.substring(token, 27, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     offset_minutes = sign * (offset_h * 60 + offset_m)
     valid_offset = (offset_h <= 18) & (offset_m <= 59)
     utc = F.timestamp_add("MINUTE", -offset_minutes, local)

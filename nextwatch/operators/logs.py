@@ -20,7 +20,6 @@ from nextwatch.functions.timeparse import parse_log_time
 # Severity levels from lowest to highest.
 LEVELS = ("TRACE", "DEBUG", "INFO", "SUCCESS", "WARNING", "ERROR", "CRITICAL")
 ERROR_LEVELS = ("ERROR", "CRITICAL")
-LINE_PATTERN = r"(?s)^(\S+) - ([A-Z]+) - (.*)$"
 # Request log message: path with a numeric id, HTTP status, latency in milliseconds.
 REQUEST_PATTERN = r"^request GET /recommend/[0-9]+ - ([0-9]{3}) - ([0-9]+(?:\.[0-9]+)?)ms\z"
 FILE_NAME_PATTERN = r"log_(\d{4})-(\d{2})-(\d{2})_(\d{2})-(\d{2})-(\d{2})(?:_\d+)?\.log$"
@@ -28,16 +27,23 @@ PARSED_COLUMNS = ["file_path", "line_no", "ts", "level", "message", "raw"]
 
 
 def parse_logs(lines: DataFrame) -> DataFrame:
-    """``file_path, line_no, ts, level, message, raw`` for every line; nulls where it does not parse."""
+    """``file_path, line_no, ts, level, message, raw`` for every line; nulls where it does not parse.
+
+    The line is split once on its first two ``' - '`` separators; the time
+    token (no white space) and the level (capital letters) are then checked
+    on their own short strings, and the message is the untouched rest.
+    """
     value = F.col("value")
-    matches = value.rlike(LINE_PATTERN)
-    ts = parse_log_time(F.regexp_extract(value, LINE_PATTERN, 1))
-    ok = matches & ts.isNotNull()
+    parts = F.split(value, " - ", 3)
+    token, level, message = parts[0], parts[1], parts[2]
+    shaped = (F.size(parts) == 3) & ~token.rlike(r"\s") & (token != "") & level.rlike("^[A-Z]+$")
+    ts = parse_log_time(token)
+    ok = shaped & ts.isNotNull()
     return lines.select(
         "file_path", "line_no",
         F.when(ok, ts).alias("ts"),
-        F.when(ok, F.regexp_extract(value, LINE_PATTERN, 2)).alias("level"),
-        F.when(ok, F.regexp_extract(value, LINE_PATTERN, 3)).alias("message"),
+        F.when(ok, level).alias("level"),
+        F.when(ok, message).alias("message"),
         value.alias("raw"))
 
 
