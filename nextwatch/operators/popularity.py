@@ -67,3 +67,22 @@ def user_genre_profile(interactions: DataFrame, features: DataFrame) -> DataFram
                  .groupBy("user_id", "genre").agg(F.count(F.lit(1)).alias("n_titles")))
     return (per_genre.join(per_user, "user_id")
             .select("user_id", "genre", "n_titles", (F.col("n_titles") / F.col("m")).alias("share")))
+
+
+def completion_rate_by_title(deduped: DataFrame) -> DataFrame:
+    """Per title: episodes started by a viewer, how many of them the viewer completed, and the share.
+
+    An episode counts once per (viewer, episode) however many start or
+    complete events it has; rows with a null viewer, title or episode are
+    left out.  Both aggregations combine map-side, so a hot title is cheap.
+    """
+    per_episode = (deduped.where(F.col("user_id").isNotNull() & F.col("anime_id").isNotNull()
+                                 & F.col("episode").isNotNull())
+                   .groupBy("anime_id", "user_id", "episode")
+                   .agg(F.max(F.col("action") == "start").alias("started"),
+                        F.max(F.col("action") == "complete").alias("completed")))
+    counts = (per_episode.groupBy("anime_id")
+              .agg(F.count_if(F.col("started")).cast("long").alias("n_started"),
+                   F.count_if(F.col("started") & F.col("completed")).cast("long").alias("n_completed")))
+    return (counts.where(F.col("n_started") > 0)
+            .withColumn("completion_rate", F.col("n_completed") / F.col("n_started")))

@@ -123,3 +123,8 @@ def approx_title_audience(spark: SparkSession, root: str) -> DataFrame:
 
 def minhash_content_neighbors(spark: SparkSession, root: str, threshold: int = 600_000) -> DataFrame:
     return neighbors.minhash_similar_pairs(_features(spark, root), threshold)
+
+
+def completion_rate_by_title(spark: SparkSession, root: str) -> DataFrame:
+    cols = _events(spark, root).select("event_id", "user_id", "anime_id", "episode", "action", "received_at")
+    return popularity.completion_rate_by_title(events.dedupe_watch_events(cols))

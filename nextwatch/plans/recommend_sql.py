@@ -188,3 +188,14 @@ SELECT g.user_id, g.genre, g.n_titles, g.n_titles / m.m AS share FROM g JOIN m U
 
 COLD_START_VIEWERS_SQL = f"""WITH {_BASE}
 SELECT user_id, signup_ts, plan FROM viewers WHERE user_id NOT IN (SELECT user_id FROM inter)"""
+
+COMPLETION_RATE_BY_TITLE_SQL = f"""WITH {_BASE},
+ep AS (
+  SELECT anime_id, user_id, episode, bool_or(action = 'start') AS started,
+         bool_or(action = 'complete') AS completed
+  FROM dedup WHERE user_id IS NOT NULL AND anime_id IS NOT NULL AND episode IS NOT NULL
+  GROUP BY ALL)
+SELECT anime_id, count(*) FILTER (WHERE started) AS n_started,
+       count(*) FILTER (WHERE started AND completed) AS n_completed,
+       count(*) FILTER (WHERE started AND completed) / count(*) FILTER (WHERE started) AS completion_rate
+FROM ep GROUP BY anime_id HAVING count(*) FILTER (WHERE started) > 0"""

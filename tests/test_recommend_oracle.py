@@ -24,6 +24,7 @@ CASES = [
     ("trending_titles", recommend_sql.TRENDING_TITLES_SQL),
     ("user_genre_profile", recommend_sql.USER_GENRE_PROFILE_SQL),
     ("cold_start_viewers", recommend_sql.COLD_START_VIEWERS_SQL),
+    ("completion_rate_by_title", recommend_sql.COMPLETION_RATE_BY_TITLE_SQL),
 ]
 
 
