@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nextwatch.operators import catalog, events, interactions as inter, neighbors, popularity, scoring
+from pyspark.sql import functions as F
+
+from nextwatch.operators import catalog, events, interactions as inter, neighbors, popularity, scoring, sessions
 from nextwatch.plans.hybrid import DEFAULT_WEIGHTS, fit_hybrid, hybrid_recommend
 from nextwatch.session import new_run_dir
 from nextwatch.sources.tables import read_table
@@ -128,3 +130,9 @@ def minhash_content_neighbors(spark: SparkSession, root: str, threshold: int = 6
 def completion_rate_by_title(spark: SparkSession, root: str) -> DataFrame:
     cols = _events(spark, root).select("event_id", "user_id", "anime_id", "episode", "action", "received_at")
     return popularity.completion_rate_by_title(events.dedupe_watch_events(cols))
+
+
+def viewer_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    cols = _events(spark, root).select("event_id", "user_id", "anime_id", "watched_sec", "ts", "received_at")
+    activity = events.dedupe_watch_events(cols).where(F.col("user_id").isNotNull() & F.col("anime_id").isNotNull())
+    return sessions.viewer_sessions(activity, gap_minutes)

@@ -199,3 +199,17 @@ SELECT anime_id, count(*) FILTER (WHERE started) AS n_started,
        count(*) FILTER (WHERE started AND completed) AS n_completed,
        count(*) FILTER (WHERE started AND completed) / count(*) FILTER (WHERE started) AS completion_rate
 FROM ep GROUP BY anime_id HAVING count(*) FILTER (WHERE started) > 0"""
+
+VIEWER_SESSIONS_SQL = f"""WITH {_BASE},
+gaps AS (
+  SELECT *, CASE WHEN lag(ts) OVER (PARTITION BY user_id ORDER BY ts, event_id) IS NULL
+                   OR ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts, event_id) + INTERVAL 30 MINUTE
+                 THEN 1 ELSE 0 END AS is_start
+  FROM act_all),
+numbered AS (
+  SELECT *, sum(is_start) OVER (PARTITION BY user_id ORDER BY ts, event_id ROWS UNBOUNDED PRECEDING) AS sid
+  FROM gaps)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n_events,
+       count(DISTINCT anime_id) AS n_titles,
+       CAST(sum(CASE WHEN watched_sec > 0 THEN watched_sec ELSE 0 END) AS BIGINT) AS watched_sec
+FROM numbered GROUP BY user_id, sid"""

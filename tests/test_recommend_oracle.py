@@ -25,6 +25,7 @@ CASES = [
     ("user_genre_profile", recommend_sql.USER_GENRE_PROFILE_SQL),
     ("cold_start_viewers", recommend_sql.COLD_START_VIEWERS_SQL),
     ("completion_rate_by_title", recommend_sql.COMPLETION_RATE_BY_TITLE_SQL),
+    ("viewer_sessions", recommend_sql.VIEWER_SESSIONS_SQL),
 ]
 
 
@@ -66,3 +67,20 @@ def test_minhash_pairs_exact_sims_and_recall(spark, request, which):
     assert len(got) == len(set(got))
     assert all(pair in true_pairs and true_pairs[pair] == sim for pair, sim in got.items())
     assert len(got) >= 0.95 * len(true_pairs)
+
+
+def test_sessions_across_midnight(spark):
+    import datetime as dt
+
+    from nextwatch.operators.sessions import viewer_sessions
+    t = dt.datetime
+    rows = [(1, 1, 10, t(2024, 1, 1, 23, 50), 60), (2, 1, 10, t(2024, 1, 2, 0, 10), 60),
+            (3, 1, 11, t(2024, 1, 2, 0, 35), -1), (4, 1, 11, t(2024, 1, 2, 2, 0), 30),
+            (5, 1, 12, t(2024, 1, 3, 0, 0), 5), (6, 1, 12, t(2024, 1, 3, 0, 0), 5),
+            (7, 2, 10, t(2024, 1, 1, 0, 0), None)]
+    df = spark.createDataFrame(rows, "event_id long, user_id long, anime_id long, ts timestamp_ntz, watched_sec int")
+    got = sorted(tuple(r) for r in viewer_sessions(df).collect())
+    assert got == [(1, t(2024, 1, 1, 23, 50), t(2024, 1, 2, 0, 35), 3, 2, 120),
+                   (1, t(2024, 1, 2, 2, 0), t(2024, 1, 2, 2, 0), 1, 1, 30),
+                   (1, t(2024, 1, 3, 0, 0), t(2024, 1, 3, 0, 0), 2, 1, 10),
+                   (2, t(2024, 1, 1, 0, 0), t(2024, 1, 1, 0, 0), 1, 1, 0)]
