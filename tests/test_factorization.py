@@ -66,3 +66,14 @@ def test_training_and_batch_scoring_agree(spark, tiny_root, tmp_path):
     assert trained.exceptAll(scored).count() == 0 and scored.exceptAll(trained).count() == 0
     with pytest.raises(TableExists):
         factorize.als_training_job(spark, tiny_root, out_dir=out)
+
+
+def test_three_way_blend_evaluation(spark, tiny_root):
+    first = factorize.hybrid_factorization_evaluation(spark, tiny_root, max_iter=3).first()
+    hybrid_only = factorize.hybrid_factorization_evaluation(
+        spark, tiny_root, weights={"cooccurrence": 70, "content": 30, "factors": 0}, max_iter=3).first()
+    again = factorize.hybrid_factorization_evaluation(spark, tiny_root, max_iter=3).first()
+    assert first.n_users == hybrid_only.n_users > 0
+    for row in (first, hybrid_only):
+        assert 0 <= row.precision <= 1 and 0 <= row.recall <= 1 and 0 <= row.ndcg <= 1
+    assert first == again
