@@ -42,9 +42,15 @@ def neighbor_scores(seen: DataFrame, neighbor_tables: Mapping[str, DataFrame],
     seen_pairs = seen.select("user_id", "anime_id")
     score_cols = [f"score_{m}" for m in names]
     contributions = (seen_pairs.join(tagged, "anime_id")
-                     .select("user_id", F.col("neighbor_id").alias("anime_id"), *score_cols))
-    summed = contributions.groupBy("user_id", "anime_id").agg(*[F.sum(c).alias(c) for c in score_cols])
-    return summed.join(seen_pairs, ["user_id", "anime_id"], "left_anti")
+                     .select("user_id", F.col("neighbor_id").alias("anime_id"), *score_cols,
+                             F.lit(False).alias("_seen")))
+    # Seen titles join the same per-(viewer, title) aggregation as a flag instead
+    # of an anti join, so the viewer partitioning of the input is kept throughout.
+    flags = seen_pairs.select("user_id", "anime_id", *[F.lit(None).cast("long").alias(c) for c in score_cols],
+                              F.lit(True).alias("_seen"))
+    summed = (contributions.unionByName(flags).groupBy("user_id", "anime_id")
+              .agg(*[F.sum(c).alias(c) for c in score_cols], F.max("_seen").alias("_seen")))
+    return summed.where(~F.col("_seen")).select("user_id", "anime_id", *score_cols)
 
 
 def single_score(wide: DataFrame, name: str) -> DataFrame:
