@@ -4,7 +4,7 @@ Every job keeps its progress, and any aggregation state, in a checkpoint
 folder and writes through ``foreachBatch`` into idempotent per-batch
 partitions (see ``batch_log``), so a stop and restart with the same
 checkpoint neither loses nor repeats input.  No watermark is set: the
-contracts count late rows however late they are, so keyed state lives as
+results count late rows however late they are, so keyed state lives as
 long as the key (use the RocksDB state store for large state).
 
 Repeated deliveries of an event are collapsed by a streaming aggregation on
@@ -25,7 +25,7 @@ from nextwatch.operators import interactions as inter
 from nextwatch.operators import lists, logs
 from nextwatch.plans.logs import split_records
 from nextwatch.sources.tables import SCHEMAS
-from nextwatch.streaming.batch_log import latest_versions, read_batches, write_batch
+from nextwatch.streaming.batch_log import BATCH_COL, latest_versions, read_batches, write_batch
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -87,15 +87,57 @@ def start_interactions_stream(spark: SparkSession, source: str, out_dir: str, ch
     return _start(state, handle, checkpoint, "update", available_now)
 
 
-def read_interactions(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The interactions table: all deltas merged per (user_id, anime_id)."""
+def _interaction_deltas(spark: SparkSession, out_dir: str) -> DataFrame:
     from pyspark.sql import types as T
-    deltas = read_batches(spark, f"{out_dir}/deltas", T._parse_datatype_string(INTERACTION_DELTA_SCHEMA))
-    return (deltas.groupBy("user_id", "anime_id")
+    return read_batches(spark, f"{out_dir}/deltas", T._parse_datatype_string(INTERACTION_DELTA_SCHEMA))
+
+
+def _merge_interaction_rows(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy("user_id", "anime_id")
             .agg(F.sum("n_events").alias("n_events"), F.sum("strength").alias("strength"),
                  F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")))
 
 
+def _snapshot_covered(spark: SparkSession, snapshot: str) -> int:
+    return spark.read.parquet(f"{snapshot}/covered").first()[BATCH_COL]
+
+
+def read_interactions(spark: SparkSession, out_dir: str, snapshot: str | None = None) -> DataFrame:
+    """The interactions table: all deltas merged per (user_id, anime_id).
+
+    With ``snapshot`` (a folder written by ``compact_interactions``), its rows
+    stand for every micro-batch up to the one it covers, and only the delta
+    partitions after that one are scanned.
+    """
+    deltas = _interaction_deltas(spark, out_dir)
+    if snapshot is None:
+        return _merge_interaction_rows(deltas.drop(BATCH_COL))
+    later = deltas.where(F.col(BATCH_COL) > _snapshot_covered(spark, snapshot)).drop(BATCH_COL)
+    return _merge_interaction_rows(spark.read.parquet(f"{snapshot}/rows").unionByName(later))
+
+
+def compact_interactions(spark: SparkSession, out_dir: str, dest: str, previous: str | None = None) -> int:
+    """Write the merged interactions of the stream at ``out_dir`` to the new folder ``dest``.
+
+    Readers that pass ``dest`` as ``snapshot`` then scan only the micro-batches
+    written after it instead of every delta since the stream began.  With
+    ``previous`` (an earlier snapshot) only the batches after it are merged in.
+    The stream keeps running meanwhile: the last covered batch is fixed first,
+    and batches written later stay for the reader.  Nothing is deleted; the
+    delta partitions can be expired by whoever owns the folder.  Returns the
+    last covered micro-batch id (-1 when none was written yet).
+    """
+    deltas = _interaction_deltas(spark, out_dir)
+    start = _snapshot_covered(spark, previous) if previous else -1
+    newest = deltas.where(F.col(BATCH_COL) > start).agg(F.max(BATCH_COL).alias(BATCH_COL)).first()[BATCH_COL]
+    covered = start if newest is None else int(newest)
+    window = deltas.where((F.col(BATCH_COL) > start) & (F.col(BATCH_COL) <= covered)).drop(BATCH_COL)
+    rows = window if previous is None else spark.read.parquet(f"{previous}/rows").unionByName(window)
+    _merge_interaction_rows(rows).write.mode("errorifexists").parquet(f"{dest}/rows")
+    spark.createDataFrame([(covered,)], f"{BATCH_COL} long").write.mode("errorifexists").parquet(f"{dest}/covered")
+    return covered
+
+
 # -- trending counts -----------------------------------------------------------------------
 
 def start_trending_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,

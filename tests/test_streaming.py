@@ -88,6 +88,33 @@ def test_restart_resumes_without_loss_or_repeats(spark, odd_root, tmp_path):
     _same(got, interactions.build_interactions(events.watch_activity(raw)))
 
 
+def test_compacted_snapshot_reads_like_all_deltas(spark, odd_root, tmp_path):
+    raw = spark.read.parquet(f"{odd_root}/watch_events.parquet")
+    parts = _split_in_arrival_order(raw, "received_at", 3, str(tmp_path / "staged"))
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def land(path):
+        for i, f in enumerate(sorted(glob.glob(f"{path}/*.parquet"))):
+            shutil.copy(f, landing / f"{path.split('/')[-1]}-{i}.parquet")
+
+    assert jobs.compact_interactions(spark, out, str(tmp_path / "snap0")) == -1
+    land(parts[0])
+    jobs.start_interactions_stream(spark, str(landing), out, ck, max_files=1).awaitTermination()
+    first = jobs.compact_interactions(spark, out, str(tmp_path / "snap1"))
+    assert first >= 0
+    land(parts[1])
+    land(parts[2])
+    jobs.start_interactions_stream(spark, str(landing), out, ck, max_files=1).awaitTermination()
+    expected = interactions.build_interactions(events.watch_activity(raw))
+    _same(jobs.read_interactions(spark, out, snapshot=str(tmp_path / "snap1")), expected)
+    second = jobs.compact_interactions(spark, out, str(tmp_path / "snap2"), previous=str(tmp_path / "snap1"))
+    assert second > first
+    _same(spark.read.parquet(str(tmp_path / "snap2" / "rows")), expected)
+    _same(jobs.read_interactions(spark, out, snapshot=str(tmp_path / "snap2")), expected)
+
+
 def test_watchlist_order_independent(spark, odd_root, tmp_path):
     changes = spark.read.parquet(f"{odd_root}/list_changes.parquet")
     parts = _split_in_arrival_order(changes, F.col("change_seq").desc(), 3, str(tmp_path / "staged"))
