@@ -10,10 +10,12 @@ links.  Two documents are linked when their sets' Jaccard similarity is at least
    name the buckets a document falls into; a pair at 0.8 similarity shares none of the
    ``BANDS`` buckets with probability 3e-5.
 2. Documents with equal sets are one class and go on as one representative.
-3. Links: first every member of a bucket is compared with one leader, twice over with
-   different leaders, which joins most of a large group of copies in linear time.  Then
-   all members of a bucket that are still in different components are compared.  So no
-   bucket is capped and no pair within a component is looked at needlessly.
+3. Links: every member of a bucket is compared with one leader, ``STARS`` times over with
+   other leaders, which joins a large group of copies in linear time.  A leader then
+   leaves the bucket, as all its links there are known, and so does every bucket whose
+   members are connected.  What remains is compared in full, in pairs of blocks of at most
+   about ``BLOCK`` members, each of which reports only the links that connect it.  So no
+   bucket is capped, and no table of all pairs is ever made.
 
 Null ids are dropped.  Repeated ids count as copies under one id.
 """
@@ -31,6 +33,8 @@ from pyspark.sql import functions as F
 from nextwatch.llm.staging import staged
 
 SHINGLE, BANDS, BAND = 4, 26, 5
+STARS = 3
+BLOCK = 512
 CHUNK = 1 << 14
 CACHED_WORDS = 300_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -128,30 +132,87 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def connecting_links(ids: list[int], groups: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links between rows of different ``groups``, as few as connect what all such links connect."""
+    sizes = np.array([len(s) for s in sets])
+    values, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row, common = np.repeat(np.arange(len(sets)), sizes), counts > 1
+    number = np.cumsum(common) - 1  # columns of the shingles that at least two sets hold
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    kept = common[column]
+    row, column = row[kept], number[column[kept]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    for start in range(0, int(common.sum()), 4096):
+        low, high = np.searchsorted(column, (start, start + 4096))
+        holds = np.zeros((len(sets), 4096), np.float32)
+        holds[row[low:high], column[low:high] - start] = 1
+        shared += holds @ holds.T
+    near = (100 * shared >= percent * (sizes[:, None] + sizes - shared)) & (groups[:, None] != groups)
+    found, fresh = [], near.any(1)
+    while fresh.any():
+        waiting = [int(fresh.argmax())]
+        fresh[waiting] = False
+        while waiting:
+            at = waiting.pop()
+            reached = np.flatnonzero(near[at] & fresh)
+            fresh[reached] = False
+            found += [(ids[at], ids[i]) for i in reached]
+            waiting += reached.tolist()
+    return found
+
+
+def compare_blocks(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` among all ``members`` (``bucket, id, component``) of each bucket."""
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key, rows = None, []
+
+        def links() -> pd.DataFrame:
+            ids, groups, hashes = zip(*rows)
+            found = connecting_links(ids, np.array(groups), hashes, percent) if len(set(groups)) > 1 else []
+            return pd.DataFrame(found, columns=["a", "b"])
+
+        for batch in batches:
+            for *place, id_, group, hashes in batch.itertuples(index=False):
+                if place != key:
+                    if rows:
+                        yield links()
+                    key, rows = place, []
+                rows.append((id_, group, np.asarray(hashes)))
+        if rows:
+            yield links()
+
+    blocks = members.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    placed = (members.join(blocks, "bucket").withColumn("mine", F.pmod(F.xxhash64("id"), "blocks")).withColumn("other", other)
+              .select("bucket", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"), "id", "component"))
+    return (placed.join(sets, "id").select("bucket", "low", "high", "id", "component", "shingles")
+            .repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
+            .mapInPandas(compare, "a long, b long"))
+
+
 def find_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components (``id, component``) of the documents in shared buckets (``bucket, id, size``)."""
     similar_size = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
-    links, labels, seen = None, None, members.withColumn("component", F.col("id"))
-    for seed in (1, 2):
+    links, left = None, members.withColumn("component", F.col("id"))
+    for seed in range(STARS):
         leader = F.min_by(F.struct(F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("component").alias("to")),
-                          F.xxhash64("id", F.lit(seed)))
-        leaders = (seen.groupBy("bucket").agg(leader.alias("leader"), F.min("component").alias("low"), F.max("component").alias("high"))
+                          F.xxhash64("id", "bucket", F.lit(seed)))
+        leaders = (left.groupBy("bucket").agg(leader.alias("leader"), F.min("component").alias("low"), F.max("component").alias("high"))
                    .where(F.col("low") < F.col("high")).select("bucket", "leader.*"))
-        star = (seen.withColumnsRenamed({"id": "b", "size": "size_b"}).join(leaders, "bucket")
-                .where((F.col("component") != F.col("to")) & similar_size)
-                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        found = staged(confirm(star, sets, percent), "links")
+        compared = staged(left.withColumnsRenamed({"id": "b", "size": "size_b"}).join(leaders, "bucket")
+                          .where(F.col("a") != F.col("b")), "members")
+        pairs = (compared.where((F.col("component") != F.col("to")) & similar_size)
+                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        found = staged(confirm(pairs, sets, percent), "links")
         links = found if links is None else links.union(found)
         labels = components(links)
-        seen = staged(members.join(labels, "id", "left").select("bucket", "id", "size", F.coalesce("component", "id").alias("component")),
-                      "members")
-    open_buckets = (seen.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                    .where(F.col("low") < F.col("high")).select("bucket"))
-    left = seen.join(open_buckets, "bucket")
-    pairs = (left.withColumnsRenamed({"id": "a", "size": "size_a", "component": "from"})
-             .join(left.withColumnsRenamed({"id": "b", "size": "size_b", "component": "to"}), "bucket")
-             .where((F.col("a") < F.col("b")) & (F.col("from") != F.col("to")) & similar_size).select("a", "b").distinct())
-    return components(links.union(staged(confirm(pairs, sets, percent), "links")))
+        left = (compared.select("bucket", F.col("b").alias("id"), F.col("size_b").alias("size")).join(labels, "id", "left")
+                .select("bucket", "id", "size", F.coalesce("component", "id").alias("component")))
+    spread = left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    open_buckets = spread.where(F.col("low") < F.col("high")).select("bucket")
+    rest = staged(left.join(open_buckets, "bucket").select("bucket", "id", "component"), "members")
+    return components(links.union(staged(compare_blocks(rest, sets, percent), "links")))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, shingle: int = SHINGLE) -> DataFrame:
