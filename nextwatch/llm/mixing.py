@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from nextwatch.llm.staging import staged
 
 BLOCK_WORDS = 16
-SHARD_WORDS = 4_000_000
+SHARD_WORDS = 1_000_000
 SPACES = " \t\n\x0b\x0c\r"
 
 
