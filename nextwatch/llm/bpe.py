@@ -21,16 +21,19 @@ from __future__ import annotations
 import heapq
 import json
 import unicodedata
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 LONG_WORD = 64
-CACHED_WORDS = 250_000
+CACHED_WORDS = 150_000
 
 
 def byte_letters() -> list[str]:
@@ -129,16 +132,23 @@ def vocabulary(path: str) -> WordBpe:
     return WordBpe(path)
 
 
-def encode_text(text: Column | str, path: str) -> Column:
-    """Column of token ids (``array<int>``) of a text column.
+def encode_texts(docs: DataFrame, path: str, keep: Sequence[str], text_col: str = "text", rows: int = 128) -> DataFrame:
+    """The ``keep`` columns of ``docs`` and ``token_ids`` (``array<int>``), the ids of each text.
 
-    ``path`` names the vocabulary file; every executor must be able to read it.
+    ``path`` names the vocabulary file; every executor must be able to read it.  Ids take
+    more room than text, so they leave Python ``rows`` documents at a time.
     """
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([vocabulary(path).encode(t) for t in texts], dtype=object)
-
-    return encode(text)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = vocabulary(path)
+        for batch in batches:
+            for part in (batch.slice(start, rows) for start in range(0, batch.num_rows, rows)):
+                ids = [words.encode(text) for text in part.column(part.num_columns - 1).to_pylist()]
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], lists], names=[*keep, "token_ids"])
+
+    schema = T.StructType([*(docs.schema[c] for c in keep), T.StructField("token_ids", T.ArrayType(T.IntegerType()))])
+    return docs.select(*keep, F.col(text_col).alias("_text")).mapInArrow(encode, schema)
 
 
 def decode_ids(ids: Column | str, path: str) -> Column:

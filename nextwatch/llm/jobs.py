@@ -43,17 +43,16 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     path = word_vocabulary()
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
-    def digest(rows: pd.Series) -> pd.DataFrame:
-        decode = bpe.vocabulary(path).decode
-        found = []
-        for ids in rows:
-            ids = ids.tolist()
+    def digest(texts: pd.Series) -> pd.DataFrame:
+        words, found = bpe.vocabulary(path), []
+        for text in texts:  # one text's ids at a time
+            ids = words.encode(text).tolist()
             found.append((len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(),
-                          hashlib.sha256(decode(ids).encode("utf-8")).hexdigest()))
+                          hashlib.sha256(words.decode(ids).encode("utf-8")).hexdigest()))
         return pd.DataFrame(found, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     docs = read(spark, folder, "documents")
-    return docs.select("doc_id", digest(bpe.encode_text("text", path)).alias("d")).select("doc_id", "d.*")
+    return docs.select("doc_id", digest("text").alias("d")).select("doc_id", "d.*")
 
 
 def detect_language(spark: SparkSession, folder: str) -> DataFrame:
