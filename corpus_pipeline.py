@@ -46,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document."""
-    return docs.select("doc_id", "source", bpe.encode_text("text", jobs.word_vocabulary()).alias("token_ids"))
+    return bpe.encode_texts(docs, jobs.word_vocabulary(), ["doc_id", "source"])
 
 
 STAGES = [("toxicity", drop_toxic), ("quality", drop_low_quality), ("near_dedup", drop_near_duplicates),
