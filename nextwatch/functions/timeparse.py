@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LOG_TIME_PATTERN = (r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})\.(\d{6})"
+LOG_TIME_PATTERN = (r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):([0-5]\d)\.(\d{6})"
                     r"([+-])(\d{2})(\d{2})$")
 
 
@@ -36,3 +36,13 @@ def parse_log_time(token: Column | str) -> Column:
     valid_offset = (offset_h <= 18) & (offset_m <= 59)
     utc = F.timestamp_add("MINUTE", -offset_minutes, local)
     return F.when(ok & valid_offset, utc)
+
+
+def truncated(ts: Column | str, unit: str) -> Column:
+    """A ``timestamp_ntz`` cut to the start of its ``hour`` or ``month``, whatever the session time zone.
+
+    ``date_trunc`` would pass through the session's zone, where some local times do not exist.
+    """
+    text = F.col(ts).cast("string") if isinstance(ts, str) else ts.cast("string")
+    kept, rest = {"hour": (13, ":00:00"), "month": (7, "-01 00:00:00")}[unit]
+    return F.concat(F.substring(text, 1, kept), F.lit(rest)).cast("timestamp_ntz")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from nextwatch.functions.ranking import top_overall
 from nextwatch.functions.text import file_stem, strip_ws
+from nextwatch.functions.timeparse import truncated
 
 # Folders whose Python files are project sources, and source files outside them.
 DEFAULT_SOURCE_PREFIXES = ("src/", "api/", "pipeline/", "utils/")
@@ -112,7 +113,7 @@ def untested_rate_by_folder(classified: DataFrame, untested: DataFrame) -> DataF
 def rejection_rate_by_month(verdicts: DataFrame, commit_files: DataFrame) -> DataFrame:
     """Per month of commit time: commits and how many got each verdict."""
     months = commit_files.groupBy("change_id").agg(
-        F.date_trunc("month", F.min("committed_at")).cast("timestamp_ntz").alias("month_start"))
+        truncated(F.min("committed_at"), "month").alias("month_start"))
     joined = verdicts.join(months, "change_id")
     counts = [F.count_if(F.col("verdict") == v).cast("long").alias(f"n_{v}") for v in VERDICTS]
     return (joined.groupBy("month_start").agg(F.count(F.lit(1)).alias("n_changes"), *counts)

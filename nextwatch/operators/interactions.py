@@ -33,10 +33,8 @@ def build_interactions(activity: DataFrame) -> DataFrame:
 
 
 def as_timestamp(value: str | dt.datetime) -> Column:
-    """A ``timestamp_ntz`` literal."""
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    """A ``timestamp_ntz`` literal, the same in every session and machine time zone."""
+    return F.lit(str(value)).cast("timestamp_ntz")
 
 
 def activity_before(activity: DataFrame, cutoff: str | dt.datetime) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from nextwatch.functions.ranking import top_overall
 from nextwatch.functions.text import WHITE_SPACE, mask_digits, strip_ws
-from nextwatch.functions.timeparse import parse_log_time
+from nextwatch.functions.timeparse import parse_log_time, truncated
 
 # Severity levels from lowest to highest.
 LEVELS = ("TRACE", "DEBUG", "INFO", "SUCCESS", "WARNING", "ERROR", "CRITICAL")
@@ -36,7 +36,7 @@ def parse_logs(lines: DataFrame) -> DataFrame:
     value = F.col("value")
     parts = F.split(value, " - ", 3)
     token, level, message = parts[0], parts[1], parts[2]
-    shaped = (F.size(parts) == 3) & ~token.rlike(r"\s") & (token != "") & level.rlike("^[A-Z]+$")
+    shaped = (F.size(parts) == 3) & ~token.rlike(r"\s") & (token != "") & level.rlike(r"^[A-Z]+\z")
     ts = parse_log_time(token)
     ok = shaped & ts.isNotNull()
     return lines.select(
@@ -56,7 +56,7 @@ def filter_level(parsed: DataFrame, min_level: str = "INFO", levels: Sequence[st
 def level_counts_hourly(parsed: DataFrame) -> DataFrame:
     """Records per UTC hour and level as written."""
     return (parsed.where(F.col("ts").isNotNull())
-            .groupBy(F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour_start"), "level")
+            .groupBy(truncated("ts", "hour").alias("hour_start"), "level")
             .agg(F.count(F.lit(1)).alias("n")))
 
 

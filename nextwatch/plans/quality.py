@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from nextwatch.operators import catalog, events, quality
 from nextwatch.session import new_run_dir
@@ -60,5 +61,6 @@ def watch_event_ingest_job(spark: SparkSession, root: str, out_dir: str | None =
          .write.mode("overwrite").partitionBy("event_date").parquet(f"{out_dir}/clean"))
     finally:
         checked.unpersist()
-    columns = SCHEMAS["watch_events"].fieldNames() + ["event_date"]
-    return spark.read.parquet(f"{out_dir}/clean").select(*columns)
+    # With its schema given, the table can be read even when no event was good.
+    schema = T.StructType([*SCHEMAS["watch_events"], T.StructField("event_date", T.DateType())])
+    return spark.read.schema(schema).parquet(f"{out_dir}/clean").select(*schema.fieldNames())

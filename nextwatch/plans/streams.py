@@ -1,7 +1,8 @@
 """Streaming jobs run over the tables of a folder, each to the end of its input.
 
-The input table files under ``root`` are read as a file stream (files that
-land later are picked up by a restart with the same checkpoint).  Each
+An input table, a single file or a folder of part files, is read as a file
+stream (part files that land later are picked up by a restart with the same
+checkpoint).  Each
 function runs its stream with an available-now trigger, waits for it, and
 returns the resulting table.
 """
@@ -10,13 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nextwatch.session import new_run_dir
+from nextwatch.session import new_run_dir, table_path
 from nextwatch.streaming import jobs
 
 
 def _run(spark: SparkSession, starter, root: str, table: str, name: str, out_dir: str | None):
     out_dir = out_dir or new_run_dir(spark, name)
-    query = starter(spark, root, out_dir, f"{out_dir}/_checkpoint", glob=f"{table}.parquet")
+    # As a pattern, the path may name a single file or a folder; a plain path must be a folder.
+    source = table_path(root, table).removesuffix("parquet") + "{parquet}"
+    query = starter(spark, source, out_dir, f"{out_dir}/_checkpoint")
     query.awaitTermination()
     return out_dir
 

@@ -7,10 +7,8 @@ checkpoint neither loses nor repeats input.  No watermark is set: the
 results count late rows however late they are, so keyed state lives as
 long as the key (use the RocksDB state store for large state).
 
-Repeated deliveries of an event are collapsed by a streaming aggregation on
-``event_id`` that keeps the delivery with the least ``received_at``; an event
-is new in a micro-batch exactly when its first and last arrival batch
-timestamps are equal, so each event is passed on once.
+Repeated deliveries of an event agree in all that is counted, so the first one
+to arrive is kept by streaming deduplication on ``event_id``.
 """
 
 from __future__ import annotations
@@ -54,18 +52,6 @@ def _start(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint:
     return writer.start()
 
 
-def first_deliveries(events: DataFrame, columns: list[str]) -> DataFrame:
-    """Streaming state per event_id: ``columns`` of the least-received_at delivery and arrival marks."""
-    stamped = events.withColumn("_arrived", F.current_timestamp())
-    return (stamped.groupBy("event_id")
-            .agg(F.min_by(F.struct(*columns), "received_at").alias("d"),
-                 F.min("_arrived").alias("_first"), F.max("_arrived").alias("_last")))
-
-
-def _new_events(batch: DataFrame) -> DataFrame:
-    return batch.where(F.col("_first") == F.col("_last")).select("event_id", "d.*")
-
-
 # -- interactions ---------------------------------------------------------------------------
 
 INTERACTION_DELTA_SCHEMA = ("user_id long, anime_id long, n_events long, strength long, "
@@ -77,14 +63,14 @@ def start_interactions_stream(spark: SparkSession, source: str, out_dir: str, ch
                               available_now: bool = True) -> StreamingQuery:
     """Fold each micro-batch's new events into per-batch interaction deltas under ``out_dir``."""
     _prefer_rocksdb(spark)
-    state = first_deliveries(read_stream(spark, source, "watch_events", glob, max_files),
-                             ["user_id", "anime_id", "watched_sec", "ts"])
+    events = (read_stream(spark, source, "watch_events", glob, max_files)
+              .select("event_id", "user_id", "anime_id", "watched_sec", "ts").dropDuplicates(["event_id"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _new_events(batch).where(F.col("user_id").isNotNull() & F.col("anime_id").isNotNull())
+        fresh = batch.where(F.col("user_id").isNotNull() & F.col("anime_id").isNotNull())
         write_batch(inter.build_interactions(fresh), f"{out_dir}/deltas", batch_id)
 
-    return _start(state, handle, checkpoint, "update", available_now)
+    return _start(events, handle, checkpoint, "append", available_now)
 
 
 def _interaction_deltas(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -145,15 +131,16 @@ def start_trending_stream(spark: SparkSession, source: str, out_dir: str, checkp
                           available_now: bool = True) -> StreamingQuery:
     """Daily event counts per title from new events, one delta partition per micro-batch."""
     _prefer_rocksdb(spark)
-    state = first_deliveries(read_stream(spark, source, "watch_events", glob, max_files), ["anime_id", "ts"])
+    events = (read_stream(spark, source, "watch_events", glob, max_files)
+              .select("event_id", "anime_id", "ts").dropDuplicates(["event_id"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _new_events(batch).where(F.col("anime_id").isNotNull())
+        fresh = batch.where(F.col("anime_id").isNotNull())
         counts = (fresh.groupBy(F.to_date("ts").alias("event_day"), "anime_id")
                   .agg(F.count(F.lit(1)).alias("n_events")))
         write_batch(counts, f"{out_dir}/deltas", batch_id)
 
-    return _start(state, handle, checkpoint, "update", available_now)
+    return _start(events, handle, checkpoint, "append", available_now)
 
 
 def read_trending(spark: SparkSession, out_dir: str) -> DataFrame:
