@@ -125,6 +125,12 @@ class FactorisationMachine:
         return self
 
 
+def rows_of(batch: pd.Series | tuple[pd.Series, ...]) -> Iterator[tuple[str | None, tuple]]:
+    """(text, metadata) of each row; Spark hands over a bare series when text is the only column."""
+    texts, *metadata = batch if isinstance(batch, tuple) else (batch,)
+    return zip(texts, zip(*metadata) if metadata else [()] * len(texts))
+
+
 def fit_quality(sample: DataFrame, metadata: Sequence[str] = ()) -> FactorisationMachine:
     """Fit the machine on a bounded sample with ``doc_id``, ``text``, ``label`` and metadata columns.
 
@@ -134,9 +140,8 @@ def fit_quality(sample: DataFrame, metadata: Sequence[str] = ()) -> Factorisatio
     @F.pandas_udf("index array<int>, weight array<float>")
     def extract(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
         features = Features()
-        for texts, *rest in batches:
-            yield pd.DataFrame([features.of(t, m) for t, m in zip(texts, zip(*rest) if rest else [()] * len(texts))],
-                               columns=["index", "weight"])
+        for batch in batches:
+            yield pd.DataFrame([features.of(t, m) for t, m in rows_of(batch)], columns=["index", "weight"])
 
     rows = sample.select("doc_id", "label", extract("text", *metadata).alias("f")).select("doc_id", "label", "f.*").toPandas()
     rows = rows.sort_values("doc_id", kind="stable")
@@ -152,8 +157,8 @@ def quality_score(machine: FactorisationMachine, text: Column | str, metadata: S
     @F.pandas_udf("double")
     def score(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
         features = Features()
-        for texts, *rest in batches:
-            found = [features.of(t, m) for t, m in zip(texts, zip(*rest) if rest else [()] * len(texts))]
+        for batch in batches:
+            found = [features.of(t, m) for t, m in rows_of(batch)]
             # Some hundred documents at a time bound the matrix of their features.
             yield pd.Series(np.concatenate([machine.scores(found[i:i + 256]) for i in range(0, len(found), 256)] or [[]]))
 
