@@ -141,3 +141,14 @@ def test_streams_match_reference_sql(spark, odd_root, tmp_path):
                 streams_sql.LOG_STREAM_JOB_SQL)
     assert_same(streams.watchlist_merge_stream(spark, odd_root, out_dir=str(tmp_path / "w")), odd_root,
                 streams_sql.WATCHLIST_MERGE_STREAM_SQL)
+
+
+def test_streams_read_tables_stored_as_folders(spark, tiny_root, tmp_path):
+    tables = {"watch_events": ["interactions_stream_job", "trending_titles_stream"], "list_changes": ["watchlist_merge_stream"],
+              "log_lines": ["log_stream_job", "log_error_rate_stream"]}
+    for table, names in tables.items():
+        spark.read.parquet(f"{tiny_root}/{table}.parquet").repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+        for name in names:
+            from_file = getattr(streams, name)(spark, tiny_root, out_dir=str(tmp_path / f"{name}-file"))
+            assert from_file.count() > 0
+            _same(from_file, getattr(streams, name)(spark, str(tmp_path), out_dir=str(tmp_path / f"{name}-folder")))
