@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nextwatch.functions.ranking import top_per_group
+from nextwatch.session import new_run_dir
 
 SCALE = 1_000_000
 
@@ -35,6 +36,10 @@ def dense_ids(ids: DataFrame, col: str, index_col: str, partitions: int | None =
                .repartitionByRange(partitions, col).sortWithinPartitions(col)
                .select(col, F.spark_partition_id().alias("_part"),
                        F.monotonically_increasing_id().alias("_row")))
+    # Positions and offsets must come from one and the same partitioning, so it is written once.
+    path = new_run_dir(spark, "dense-ids")
+    ordered.write.parquet(path)
+    ordered = spark.read.parquet(path)
     local = ordered.withColumn("_pos", F.col("_row") - F.shiftleft(F.col("_part").cast("long"), 33))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
@@ -133,7 +138,7 @@ def top_unseen(fm: FactorModel, interactions: DataFrame, n: int = 100,
 
     ``score`` is the prediction times 1,000,000 rounded to a long; only
     positive scores count; ranks follow score descending, then anime_id.
-    ``users`` restricts the viewers (default: every viewer in ``interactions``).
+    ``users`` restricts the viewers (default: every viewer the model knows).
 
     Viewers' factors stay partitioned across tasks; the item factor matrix,
     bounded by the catalog and checked against ``max_broadcast_items``, is
@@ -146,7 +151,7 @@ def top_unseen(fm: FactorModel, interactions: DataFrame, n: int = 100,
     from nextwatch.functions.sizing import fits_broadcast
 
     spark = interactions.sparkSession
-    wanted = (users if users is not None else interactions).select("user_id").distinct()
+    wanted = (users if users is not None else fm.users).select("user_id").distinct()
     item_factors = fm.model.itemFactors
     if not fits_broadcast(item_factors, max_broadcast_items):
         return _top_unseen_by_tiers(fm, interactions, n, wanted)

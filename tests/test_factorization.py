@@ -28,6 +28,21 @@ def test_dense_ids_are_dense_and_ordered(spark):
     assert got == [(3, 0), (7, 1), (11, 2), (2 ** 40, 3)]
 
 
+def test_dense_ids_do_not_rely_on_exchange_reuse(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = fz.dense_ids(spark.range(50_000).selectExpr("id * 7 AS k"), "k", "idx", partitions=16)
+        assert got.selectExpr("count(DISTINCT idx)", "min(idx)", "max(idx)").first()[:] == (50_000, 0, 49_999)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_known_viewers_without_current_rows_are_scored(spark, planted, tmp_path):
+    fm = fz.fit_factors(planted, str(tmp_path / "fit"), rank=2, max_iter=3)
+    current = planted.where("user_id % 2 = 0")
+    assert fz.top_unseen(fm, current, 3).select("user_id").distinct().count() == 40
+
+
 def test_planted_groups_recovered(spark, planted, tmp_path):
     fm = fz.fit_factors(planted, str(tmp_path / "fit"), rank=2, reg_param=0.01, alpha=1.0, max_iter=15)
     top = {r.user_id: r.anime_id for r in fz.top_unseen(fm, planted, 1).collect()}
