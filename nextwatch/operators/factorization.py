@@ -6,11 +6,10 @@ range-partitioned and sorted, each row's position inside its partition comes
 from its row id, and a table with one row per partition supplies the offsets.
 The mapping is saved with the model, so scoring later uses the same numbers.
 
-Excluding seen titles needs more than n candidates for viewers with a long
-history.  :func:`top_unseen` scores every item for each viewer inside the
-task that holds the viewer (seen items masked), so the cut is exact; for a
-catalog too large to broadcast it asks MLlib for ``2^t >= n + seen``
-candidates per viewer in power-of-two tiers instead.
+:func:`top_unseen` scores blocks of viewers against blocks of titles, each pair
+of blocks in its own group, with seen titles masked.  A group's size is fixed
+whatever the catalog, nothing passes through the driver, and merging the best
+``n`` of every block gives the exact best ``n`` overall.
 """
 
 from __future__ import annotations
@@ -18,14 +17,18 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nextwatch.functions.ranking import top_per_group
 from nextwatch.session import new_run_dir
 
 SCALE = 1_000_000
+USER_BLOCK, ITEM_BLOCK = 4096, 16_384  # viewers and titles scored together in one group
+CHUNK = 256  # viewers whose scores are in memory at once
 
 
 def dense_ids(ids: DataFrame, col: str, index_col: str, partitions: int | None = None) -> DataFrame:
@@ -98,106 +101,60 @@ def load_factor_model(spark: SparkSession, path: str) -> FactorModel:
                        spark.read.parquet(f"{path}/item_index"), params)
 
 
-def _rank_block(users: "pd.DataFrame", item_ids, item_matrix, n: int, chunk: int):
-    """Top ``n`` unseen items for a batch of viewers: float32 dot products, seen items masked."""
-    import numpy as np
-    import pandas as pd
-
-    out_u, out_i, out_s, out_r = [], [], [], []
-    factors = np.stack(users["features"].to_numpy()).astype(np.float32) if len(users) else None
-    for start in range(0, len(users), chunk):
-        block = factors[start:start + chunk]
-        preds = block @ item_matrix.T
-        scores = np.rint(preds.astype(np.float64) * SCALE).astype(np.int64)
-        for row in range(block.shape[0]):
-            s = scores[row].copy()
-            seen = users["seen"].iat[start + row]
-            if seen is not None and len(seen):
-                s[np.searchsorted(item_ids, np.asarray(seen))] = 0
-            cand = np.flatnonzero(s > 0)
-            if len(cand) > n:
-                kth = np.partition(-s[cand], n - 1)[n - 1]
-                cand = cand[-s[cand] <= kth]
-            order = np.lexsort((item_ids[cand], -s[cand]))[:n]
-            chosen = cand[order]
-            out_u.append(np.full(len(chosen), users["uidx"].iat[start + row], dtype=np.int32))
-            out_i.append(item_ids[chosen].astype(np.int32))
-            out_s.append(s[chosen])
-            out_r.append(np.arange(1, len(chosen) + 1, dtype=np.int32))
-    if not out_u:
-        return pd.DataFrame({"uidx": [], "iidx": [], "score": [], "rank": []}).astype(
-            {"uidx": "int32", "iidx": "int32", "score": "int64", "rank": "int32"})
-    return pd.DataFrame({"uidx": np.concatenate(out_u), "iidx": np.concatenate(out_i),
-                         "score": np.concatenate(out_s), "rank": np.concatenate(out_r)})
-
-
-def top_unseen(fm: FactorModel, interactions: DataFrame, n: int = 100,
-               users: DataFrame | None = None, max_broadcast_items: int = 1_000_000,
-               chunk: int = 512) -> DataFrame:
+def _best_in_block(viewers: pd.DataFrame, items: pd.DataFrame, n: int) -> pd.DataFrame:
+    """The ``n`` best unseen ``items`` of each viewer, ties by item number."""
+    users, titles, values = [np.empty(0, np.int32)], [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+    if len(viewers) and len(items):
+        items = items.sort_values("iidx")
+        ids = items["iidx"].to_numpy()
+        # Products of 32-bit factors are exact in 64 bits, so scores do not depend on block sizes.
+        matrix = np.stack(items["features"].to_numpy()).astype(np.float64).T
+        for start in range(0, len(viewers), CHUNK):
+            part = viewers.iloc[start:start + CHUNK]
+            factors = np.stack(part["features"].to_numpy()).astype(np.float64)
+            scores = np.rint(factors @ matrix * SCALE).astype(np.int64)
+            for uidx, seen, row in zip(part["uidx"], part["seen"], scores):
+                if seen is not None:
+                    row[np.searchsorted(ids, seen)] = 0
+                unseen = np.flatnonzero(row > 0)
+                if len(unseen) > n:
+                    unseen = unseen[row[unseen] >= np.partition(row[unseen], -n)[-n]]
+                best = unseen[np.argsort(-row[unseen], kind="stable")[:n]]
+                users.append(np.full(len(best), uidx, np.int32))
+                titles.append(ids[best])
+                values.append(row[best])
+    return pd.DataFrame({"uidx": np.concatenate(users), "iidx": np.concatenate(titles), "score": np.concatenate(values)})
+
+
+def top_unseen(fm: FactorModel, interactions: DataFrame, n: int = 100, users: DataFrame | None = None,
+               user_block: int = USER_BLOCK, item_block: int = ITEM_BLOCK) -> DataFrame:
     """Per viewer known to the model: up to ``n`` unseen known titles by predicted preference.
 
     ``score`` is the prediction times 1,000,000 rounded to a long; only
     positive scores count; ranks follow score descending, then anime_id.
     ``users`` restricts the viewers (default: every viewer the model knows).
-
-    Viewers' factors stay partitioned across tasks; the item factor matrix,
-    bounded by the catalog and checked against ``max_broadcast_items``, is
-    broadcast, and each task scores every item for its viewers in blocks of
-    ``chunk`` with seen titles masked, so the cut is exact for every viewer.
-    Beyond the broadcast bound, MLlib's blocked top-k is used instead.
+    Block sizes bound the memory of a task and do not change the result.
     """
-    import numpy as np
+    def block_of(index: str, size: int) -> Column:
+        return F.floor(F.col(index) / size).cast("int")
 
-    from nextwatch.functions.sizing import fits_broadcast
+    def every_block(ids: DataFrame, size: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(max(0, ids.count() - 1) // size)))
 
-    spark = interactions.sparkSession
-    wanted = (users if users is not None else fm.users).select("user_id").distinct()
-    item_factors = fm.model.itemFactors
-    if not fits_broadcast(item_factors, max_broadcast_items):
-        return _top_unseen_by_tiers(fm, interactions, n, wanted)
-    rows = item_factors.orderBy("id").collect()
-    item_ids = np.array([r.id for r in rows], dtype=np.int64)
-    item_matrix = np.array([r.features for r in rows], dtype=np.float32).reshape(len(rows), -1)
-    shared = spark.sparkContext.broadcast((item_ids, item_matrix))
     seen = (interactions.join(fm.users, "user_id").join(fm.items, "anime_id")
-            .groupBy("uidx").agg(F.collect_list("iidx").alias("seen")))
-    viewers = (wanted.join(fm.users, "user_id").select("uidx")
-               .join(fm.model.userFactors.withColumnRenamed("id", "uidx"), "uidx")
-               .join(seen, "uidx", "left"))
-
-    def score(batches):
-        ids, matrix = shared.value
-        for batch in batches:
-            yield _rank_block(batch, ids, matrix, n, chunk)
-
-    ranked = viewers.mapInPandas(score, "uidx int, iidx int, score long, rank int")
+            .groupBy("uidx", block_of("iidx", item_block).alias("item_block")).agg(F.collect_set("iidx").alias("seen")))
+    wanted = fm.users if users is None else fm.users.join(users.select("user_id"), "user_id", "left_semi")
+    viewers = (fm.model.userFactors.withColumnRenamed("id", "uidx").join(wanted, "uidx")
+               .select("uidx", "features", block_of("uidx", user_block).alias("user_block"),
+                       every_block(fm.items, item_block).alias("item_block"))
+               .join(seen, ["uidx", "item_block"], "left"))
+    items = (fm.model.itemFactors.withColumnRenamed("id", "iidx")
+             .select("iidx", "features", block_of("iidx", item_block).alias("item_block"),
+                     every_block(fm.users, user_block).alias("user_block")))
+    pair = ["user_block", "item_block"]
+    best = (viewers.groupBy(*pair).cogroup(items.groupBy(*pair))
+            .applyInPandas(lambda left, right: _best_in_block(left, right, n), "uidx int, iidx int, score long"))
+    # Numbers follow the order of anime_id, so ties may be broken by either.
+    ranked = top_per_group(best, ["uidx"], [F.col("score").desc(), F.col("iidx")], n)
     return (ranked.join(fm.users, "uidx").join(fm.items, "iidx")
-            .select("user_id", "rank", "anime_id", "score"))
-
-
-def _top_unseen_by_tiers(fm: FactorModel, interactions: DataFrame, n: int, wanted: DataFrame) -> DataFrame:
-    """MLlib top-k asking for ``2^t >= n + seen`` candidates per viewer, in power-of-two tiers."""
-    seen_counts = interactions.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_seen"))
-    need = (wanted.join(fm.users, "user_id").join(seen_counts, "user_id", "left")
-            .select("user_id", "uidx",
-                    F.ceil(F.log2(F.lit(n) + F.coalesce(F.col("n_seen"), F.lit(0)))).cast("int").alias("tier")))
-    tiers = sorted(r.tier for r in need.select("tier").distinct().collect())
-    parts = []
-    for tier in tiers:
-        subset = need.where(F.col("tier") == tier).select("uidx")
-        recs = fm.model.recommendForUserSubset(subset, 2 ** tier)
-        parts.append(recs.select("uidx", F.explode("recommendations").alias("r"))
-                     .select("uidx", F.col("r.iidx").alias("iidx"), F.col("r.rating").alias("pred")))
-    if not parts:
-        return interactions.sparkSession.createDataFrame(
-            [], "user_id long, rank int, anime_id long, score long")
-    cands = parts[0]
-    for part in parts[1:]:
-        cands = cands.unionByName(part)
-    scored = (cands.join(fm.users, "uidx").join(fm.items, "iidx")
-              .select("user_id", "anime_id",
-                      F.round(F.col("pred").cast("double") * F.lit(float(SCALE))).cast("long").alias("score"))
-              .where(F.col("score") > 0)
-              .join(interactions.select("user_id", "anime_id"), ["user_id", "anime_id"], "left_anti"))
-    ranked = top_per_group(scored, ["user_id"], [F.col("score").desc(), F.col("anime_id").asc()], n)
-    return ranked.select("user_id", F.col("rank").cast("int"), "anime_id", "score")
+            .select("user_id", F.col("rank").cast("int"), "anime_id", "score"))

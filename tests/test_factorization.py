@@ -66,12 +66,22 @@ def test_laws_and_round_trip(spark, planted, tmp_path):
     assert gaps.where("n <> mx OR n > 5").count() == 0
 
 
-def test_exact_cut_matches_mllib_candidates(spark, tiny_root, tmp_path):
+def test_block_sizes_do_not_change_the_result(spark, tiny_root, tmp_path):
     interactions = recommend.build_interactions(spark, tiny_root)
     fm = fz.fit_factors(interactions, str(tmp_path / "fit"), rank=4, max_iter=3)
-    by_block = fz.top_unseen(fm, interactions, 10).select("user_id", "anime_id")
-    by_tiers = fz._top_unseen_by_tiers(fm, interactions, 10, interactions.select("user_id").distinct())
-    assert by_block.exceptAll(by_tiers.select("user_id", "anime_id")).count() <= 0.01 * by_block.count()
+    whole = fz.top_unseen(fm, interactions, 10).collect()
+    blocks = fz.top_unseen(fm, interactions, 10, user_block=50, item_block=70).collect()
+    assert len(whole) > 0 and sorted(whole) == sorted(blocks)
+    # Brute force from the factors themselves.
+    factors = {r.id: r.features for r in fm.model.userFactors.collect()}
+    titles = {r.id: r.features for r in fm.model.itemFactors.collect()}
+    names = {r.iidx: r.anime_id for r in fm.items.collect()}
+    seen = {(r.user_id, r.anime_id) for r in interactions.collect()}
+    for user in fm.users.orderBy("user_id").limit(20).collect():
+        scores = [(-round(sum(a * b for a, b in zip(factors[user.uidx], f)) * fz.SCALE), names[i])
+                  for i, f in titles.items() if (user.user_id, names[i]) not in seen]
+        expected = [(anime_id, -s) for s, anime_id in sorted(scores) if s < 0][:10]
+        assert [(r.anime_id, r.score) for r in sorted(whole) if r.user_id == user.user_id] == expected
 
 
 def test_training_and_batch_scoring_agree(spark, tiny_root, tmp_path):
