@@ -37,25 +37,19 @@ def cooccurrence_neighbors(history: DataFrame, n: int = 20) -> DataFrame:
     """Cosine similarity of titles' viewer sets, ``floor(c / sqrt(a*b) * 1e6 + 0.5)``, top ``n`` each.
 
     ``history`` holds (user_id, anime_id) pairs, normally :func:`recent_history`,
-    whose cap bounds the self join to n^2 rows per viewer.  The join keeps
-    x <= y: the diagonal (x, x) counts each title's audience, so ``a`` and
-    ``b`` come from the same aggregation as ``c``, and pair counts are
-    combined map-side before their shuffle.
+    whose cap bounds the self join to n^2 rows per viewer.  Pairs are counted
+    map-side before their shuffle and scored once, then mirrored.
     """
     held = history.select("user_id", "anime_id")
     left = held.select("user_id", F.col("anime_id").alias("x"))
     right = held.select("user_id", F.col("anime_id").alias("y"))
-    counts = (left.join(right, "user_id").where(F.col("x") <= F.col("y"))
+    counts = (left.join(right, "user_id").where(F.col("x") < F.col("y"))
               .groupBy("x", "y").agg(F.count(F.lit(1)).alias("c")))
-    audience = counts.where(F.col("x") == F.col("y")).select(F.col("x").alias("anime_id"), F.col("c").alias("a"))
-    shared = counts.where(F.col("x") < F.col("y"))
-    both = (_mirror(shared, ["c"])
-            .join(audience, "anime_id")
-            .join(audience.select(F.col("anime_id").alias("neighbor_id"), F.col("a").alias("b")),
-                  "neighbor_id"))
+    audience = held.groupBy(F.col("anime_id").alias("x")).agg(F.count(F.lit(1)).alias("a"))
+    both = counts.join(audience, "x").join(audience.withColumnsRenamed({"x": "y", "a": "b"}), "y")
     ab = F.col("a").cast("double") * F.col("b").cast("double")
     sim = F.floor(F.col("c").cast("double") / F.sqrt(ab) * F.lit(1_000_000.0) + F.lit(0.5)).cast("long")
-    return _keep_top(both.select("anime_id", "neighbor_id", sim.alias("sim")), n)
+    return _keep_top(_mirror(both.select("x", "y", sim.alias("sim")), ["sim"]), n)
 
 
 def jaccard_neighbors(features: DataFrame, n: int = 20, block_col: str | None = None,

@@ -8,9 +8,9 @@ broadcasting them, and leaves the tables for inspection or reuse.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nextwatch.operators.catalog import title_features
@@ -34,13 +34,12 @@ class HybridTables:
     work_dir: str | None = None
 
 
-def _stage(df: DataFrame, work_dir: str | None, name: str, partition_by: str | None = None) -> DataFrame:
+def _stage(df: DataFrame, work_dir: str | None, name: str) -> DataFrame:
     if work_dir is None:
         return df
     path = f"{work_dir}/{name}"
     df.write.mode("overwrite").parquet(path)
-    out = df.sparkSession.read.parquet(path)
-    return out.repartition(partition_by) if partition_by else out
+    return df.sparkSession.read.parquet(path)
 
 
 def fit_content(titles: DataFrame, work_dir: str | None = None, n_neighbors: int = 20,
@@ -62,8 +61,10 @@ def fit_hybrid(activity: DataFrame | None, titles: DataFrame, work_dir: str | No
     """
     if interactions is None:
         interactions = build_interactions(activity)
-    interactions = _stage(interactions, work_dir, "interactions", partition_by="user_id")
+    interactions = _stage(interactions, work_dir, "interactions")
     popular = _stage(popular_items(interactions, n_popular), work_dir, "popular_titles")
+    if work_dir is not None:
+        interactions = interactions.repartition("user_id")  # for the per-viewer steps
     co = _stage(cooccurrence_neighbors(recent_history(interactions, history_cap), n_neighbors),
                 work_dir, "cooccurrence_neighbors")
     if content is None:
@@ -86,11 +87,17 @@ def hybrid_recommend(fitted: HybridTables, users: DataFrame, k: int = 10,
                      weights: dict[str, int] | None = None) -> DataFrame:
     """Top ``k`` recommendations for every user_id in ``users``.
 
-    The blended scores feed three per-viewer steps (ranking, counting and the
-    popular-fill exclusions), so with a ``work_dir`` they are written once.
+    Only these viewers are scored.  Of a viewer's blended scores the lists need the
+    ``k`` best and those of popular titles, which the fill must skip; with a
+    ``work_dir`` these few are written once, as several steps read them.
     """
-    blended = _stage(hybrid_blend(fitted, weights), fitted.work_dir, "blended_scores", partition_by="user_id")
-    return recommend_next(users, blended, fitted.interactions, fitted.popular, k)
+    seen = fitted.interactions.join(users_of(users), "user_id", "left_semi")
+    blended = hybrid_blend(replace(fitted, interactions=seen), weights)
+    best = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "anime_id")
+    popular = F.broadcast(fitted.popular.select("anime_id", F.lit(True).alias("popular")))  # at most its top n
+    needed = (blended.withColumn("place", F.row_number().over(best)).join(popular, "anime_id", "left")
+              .where((F.col("place") <= k) | F.col("popular")).select("user_id", "anime_id", "score"))
+    return recommend_next(users, _stage(needed, fitted.work_dir, "blended_scores"), seen, fitted.popular, k)
 
 
 def stage_tables(spark: SparkSession, work_dir: str) -> HybridTables:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextwatch.operators import catalog, events, interactions as inter, neighbors, popularity, scoring, sessions
-from nextwatch.plans.hybrid import DEFAULT_WEIGHTS, fit_hybrid, hybrid_recommend
+from nextwatch.plans.hybrid import DEFAULT_WEIGHTS, fit_content, fit_hybrid, hybrid_recommend
 from nextwatch.session import new_run_dir
 from nextwatch.sources.tables import read_table
 
@@ -48,15 +48,15 @@ def recent_history(spark: SparkSession, root: str, n: int = 200) -> DataFrame:
     return inter.recent_history(_interactions(spark, root), n)
 
 
-def _staged_interactions(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Interactions written once to a run folder, for queries that read them more than once."""
-    path = f"{new_run_dir(spark, name)}/interactions"
+def _staged_interactions(spark: SparkSession, root: str, run: str) -> DataFrame:
+    """Interactions written once to the folder of a run, for queries that read them more than once."""
+    path = f"{run}/interactions"
     _interactions(spark, root).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def cooccurrence_neighbors(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
-    history = inter.recent_history(_staged_interactions(spark, root, "cooccurrence"))
+    history = inter.recent_history(_staged_interactions(spark, root, new_run_dir(spark, "cooccurrence")))
     return neighbors.cooccurrence_neighbors(history, n)
 
 
@@ -79,13 +79,16 @@ def _fitted(spark: SparkSession, root: str, name: str):
 
 
 def score_from_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
-    fitted = _fitted(spark, root, "score-cooccurrence")
-    return scoring.score_from_neighbors(fitted.interactions, fitted.cooccurrence)
+    run = new_run_dir(spark, "score-cooccurrence")
+    seen = _staged_interactions(spark, root, run)
+    neighbors.cooccurrence_neighbors(inter.recent_history(seen)).write.parquet(f"{run}/neighbors")
+    return scoring.score_from_neighbors(seen, spark.read.parquet(f"{run}/neighbors"))
 
 
 def score_from_content(spark: SparkSession, root: str) -> DataFrame:
-    fitted = _fitted(spark, root, "score-content")
-    return scoring.score_from_neighbors(fitted.interactions, fitted.content)
+    run = new_run_dir(spark, "score-content")
+    content = fit_content(read_table(spark, root, "titles"), run)
+    return scoring.score_from_neighbors(_staged_interactions(spark, root, run), content)
 
 
 def blend_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -110,7 +113,8 @@ def trending_titles(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
 
 
 def user_genre_profile(spark: SparkSession, root: str) -> DataFrame:
-    return popularity.user_genre_profile(_staged_interactions(spark, root, "genre-profile"), _features(spark, root))
+    seen = _staged_interactions(spark, root, new_run_dir(spark, "genre-profile"))
+    return popularity.user_genre_profile(seen, _features(spark, root))
 
 
 def cold_start_viewers(spark: SparkSession, root: str) -> DataFrame:
