@@ -3,8 +3,8 @@
 A source file is covered when its stem is a case-sensitive substring of the
 stem of a test changed in the same commit.  Rather than pairing every source
 with every test of a commit (quadratic in a huge commit), each test stem is
-expanded to its substrings up to the longest source stem of that commit and
-the sources are matched by an equi anti join on (change_id, stem).  The work
+expanded to its substrings of the lengths that source stems of that commit have,
+and the sources are matched by an equi anti join on (change_id, stem).  The work
 grows with the length of the names, not with the size of a commit.
 """
 
@@ -47,23 +47,20 @@ def classify_changes(commit_files: DataFrame, prefixes: Sequence[str] = DEFAULT_
     return kept.select("change_id", "path", kind.alias("kind"), file_stem(path).alias("stem"))
 
 
-def _substrings(text: F.Column, max_len: F.Column) -> F.Column:
-    """All substrings of ``text`` no longer than ``max_len`` characters."""
-    n = F.length(text)
-    starts = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
-    per_start = F.transform(starts, lambda i: F.transform(
-        F.sequence(F.lit(1), F.greatest(F.least(max_len, n - i + 1), F.lit(1))),
-        lambda size: F.substring(text, i, size)))
-    return F.when(n >= 1, F.flatten(per_start)).otherwise(F.array().cast("array<string>"))
+def _substrings(text: F.Column, sizes: F.Column) -> F.Column:
+    """All substrings of ``text`` whose length is one of ``sizes``."""
+    fitting = F.filter(sizes, lambda size: size <= F.length(text))
+    return F.flatten(F.transform(fitting, lambda size: F.transform(
+        F.sequence(F.lit(1), F.length(text) - size + 1), lambda i: F.substring(text, i, size))))
 
 
 def untested_sources(classified: DataFrame) -> DataFrame:
     """Source rows whose stem is not contained in the stem of any test of the same commit."""
     sources = classified.where(F.col("kind") == "source").select("change_id", "path", "stem")
-    longest = sources.groupBy("change_id").agg(F.max(F.length("stem")).alias("max_len"))
+    sizes = sources.groupBy("change_id").agg(F.collect_set(F.length("stem")).alias("sizes"))
     pieces = (classified.where(F.col("kind") == "test").select("change_id", "stem")
-              .join(longest, "change_id")
-              .select("change_id", F.explode(_substrings(F.col("stem"), F.col("max_len"))).alias("stem"))
+              .join(sizes, "change_id")
+              .select("change_id", F.explode(_substrings(F.col("stem"), F.col("sizes"))).alias("stem"))
               .distinct())
     return sources.join(pieces, ["change_id", "stem"], "left_anti").select("change_id", "path", "stem")
 

@@ -26,18 +26,19 @@ FILE_NAME_PATTERN = r"log_(\d{4})-(\d{2})-(\d{2})_(\d{2})-(\d{2})-(\d{2})(?:_\d+
 PARSED_COLUMNS = ["file_path", "line_no", "ts", "level", "message", "raw"]
 
 
-def parse_logs(lines: DataFrame) -> DataFrame:
+def parse_logs(lines: DataFrame, offset_separator: str = "") -> DataFrame:
     """``file_path, line_no, ts, level, message, raw`` for every line; nulls where it does not parse.
 
     The line is split once on its first two ``' - '`` separators; the time
     token (no white space) and the level (capital letters) are then checked
     on their own short strings, and the message is the untouched rest.
+    ``offset_separator`` is what the log's time format writes inside the zone offset.
     """
     value = F.col("value")
     parts = F.split(value, " - ", 3)
     token, level, message = parts[0], parts[1], parts[2]
     shaped = (F.size(parts) == 3) & ~token.rlike(r"\s") & (token != "") & level.rlike(r"^[A-Z]+\z")
-    ts = parse_log_time(token)
+    ts = parse_log_time(token, offset_separator)
     ok = shaped & ts.isNotNull()
     return lines.select(
         "file_path", "line_no",

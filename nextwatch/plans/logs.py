@@ -78,3 +78,23 @@ def log_ingest_job(spark: SparkSession, root: str, out_dir: str | None = None,
     else:
         lines = read_table(spark, root, "log_lines")
     return ingest_lines(lines, out_dir)
+
+
+def reparse_quarantine(spark: SparkSession, ingested: str, out_dir: str, offset_separator: str = ":") -> DataFrame:
+    """Parse the quarantine of an ingest run again with another zone offset format.
+
+    Writes ``records`` with the recovered lines added and ``quarantine`` without them to
+    ``out_dir``, which must be another folder than ``ingested``; returns the records.
+    """
+    records, quarantine = (spark.read.parquet(f"{ingested}/{name}") for name in ("records", "quarantine"))
+    recovered, rest = split_records(logs.parse_logs(quarantine.withColumnRenamed("raw", "value"), offset_separator))
+    records.unionByName(recovered).write.mode("overwrite").parquet(f"{out_dir}/records")
+    rest.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return spark.read.parquet(f"{out_dir}/records")
+
+
+def log_reparse_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest log lines, then recover those of the quarantine whose zone offset has a colon."""
+    out_dir = out_dir or new_run_dir(spark, "log-reparse")
+    log_ingest_job(spark, root, f"{out_dir}/ingested")
+    return reparse_quarantine(spark, f"{out_dir}/ingested", f"{out_dir}/reparsed")

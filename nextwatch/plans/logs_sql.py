@@ -71,3 +71,7 @@ FROM parsed GROUP BY file_path"""
 
 LOG_INGEST_JOB_SQL = f"""WITH {_PARSED}
 SELECT file_path, line_no, ts, level, message FROM parsed WHERE ts IS NOT NULL"""
+
+# The same parse with a colon inside the zone offset, as well as without.
+LOG_REPARSE_JOB_SQL = f"""WITH {_PARSED.replace("[+-]\\d{4}$", "[+-]\\d{2}:?\\d{2}$").replace("substr(tok, 30, 2)", "right(tok, 2)")}
+SELECT file_path, line_no, ts, level, message FROM parsed WHERE ts IS NOT NULL"""

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from nextwatch.operators import interactions as inter
 from nextwatch.operators import lists, logs
 from nextwatch.plans.logs import split_records
+from nextwatch.sources.logfiles import log_file_lines, number_lines
 from nextwatch.sources.tables import SCHEMAS
 from nextwatch.streaming.batch_log import BATCH_COL, latest_versions, read_batches, write_batch
 
@@ -179,6 +180,24 @@ def start_log_stream(spark: SparkSession, source: str, out_dir: str, checkpoint:
     return _start(lines, handle, checkpoint, "append", available_now)
 
 
+def start_text_log_stream(spark: SparkSession, folder: str, out_dir: str, checkpoint: str, glob: str = "*.log",
+                          max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """As :func:`start_log_stream`, over closed plain-text log files under ``folder``.
+
+    A file arrives whole in one micro-batch, so its lines are numbered there.
+    """
+    reader = spark.readStream
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        records, quarantine = split_records(logs.parse_logs(number_lines(batch)))
+        write_batch(records, f"{out_dir}/records", batch_id)
+        write_batch(quarantine, f"{out_dir}/quarantine", batch_id)
+
+    return _start(log_file_lines(reader, folder, glob), handle, checkpoint, "append", available_now)
+
+
 def read_log_records(spark: SparkSession, out_dir: str, which: str = "records") -> DataFrame:
     from pyspark.sql import types as T
     schema = ("file_path string, line_no long, ts timestamp_ntz, level string, message string"

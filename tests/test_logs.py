@@ -112,3 +112,16 @@ def test_text_files_get_line_numbers(spark, tmp_path):
     assert by_file["w1/logs/log_2024-01-01_00-00-00.log"] == {1: small[0], 2: "", 3: small[2]}
     numbered = by_file["w2/logs/log_2024-01-02_00-00-00.log"]
     assert numbered == {i + 1: v for i, v in enumerate(big)}
+
+
+def test_reparse_recovers_colon_offsets_once(spark, odd_root, tmp_path):
+    from nextwatch.plans import logs as plans
+    from nextwatch.plans import logs_sql
+    from tests.oracle import assert_same
+    got = plans.log_reparse_job(spark, odd_root, out_dir=str(tmp_path / "a"))
+    assert_same(got, odd_root, logs_sql.LOG_REPARSE_JOB_SQL)
+    assert got.count() > spark.read.parquet(str(tmp_path / "a/ingested/records")).count()
+    rest = spark.read.parquet(str(tmp_path / "a/reparsed/quarantine"))
+    assert got.count() + rest.count() == spark.read.parquet(f"{odd_root}/log_lines.parquet").count()
+    again = plans.reparse_quarantine(spark, str(tmp_path / "a/reparsed"), str(tmp_path / "b"))
+    assert sorted(again.collect()) == sorted(got.collect())

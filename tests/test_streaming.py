@@ -152,3 +152,27 @@ def test_streams_read_tables_stored_as_folders(spark, tiny_root, tmp_path):
             from_file = getattr(streams, name)(spark, tiny_root, out_dir=str(tmp_path / f"{name}-file"))
             assert from_file.count() > 0
             _same(from_file, getattr(streams, name)(spark, str(tmp_path), out_dir=str(tmp_path / f"{name}-folder")))
+
+
+def test_text_log_stream_equals_batch_reader_across_restarts(spark, tmp_path):
+    # Made-up log files: parsable lines, a traceback line, a blank line, a carriage return, no last newline.
+    record = "2024-03-05T12:00:0{}.000000+0000 - INFO - step {}"
+    folder, out, ck = tmp_path / "logs", str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def land(host, lines, end="\n"):
+        (folder / host).mkdir(parents=True)
+        (folder / host / "log_2024-03-05_12-00-00.log").write_bytes(("\n".join(lines) + end).encode())
+
+    land("a", [record.format(i, i) for i in range(9)] + ["  File x", "", record.format(9, "same")])
+    land("b", [record.format(1, "same\r")] * 3, end="")
+    jobs.start_text_log_stream(spark, str(folder), out, ck, max_files=1).awaitTermination()
+    land("c", [record.format(2, "late"), "no record"])
+    for _ in range(2):
+        jobs.start_text_log_stream(spark, str(folder), out, ck, max_files=1).awaitTermination()
+    expected = log_plans.log_ingest_job(spark, "", out_dir=str(tmp_path / "batch"), text_folder=str(folder))
+    got = jobs.read_log_records(spark, out)
+    assert got.count() == 14
+    _same(got, expected)
+    _same(jobs.read_log_records(spark, out, "quarantine"), spark.read.parquet(str(tmp_path / "batch" / "quarantine")))
+    assert {(r.file_path[0], r.line_no) for r in got.collect()} == {
+        *(("a", i) for i in [*range(1, 10), 12]), *(("b", i) for i in (1, 2, 3)), ("c", 1)}
