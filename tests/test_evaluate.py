@@ -63,3 +63,16 @@ def test_roundtrip_refuses_overwrite(spark, tiny_root, tmp_path):
     with pytest.raises(hybrid.TableExists):
         hybrid.save_neighbor_tables(fitted, str(tmp_path / "nb"))
     hybrid.save_neighbor_tables(fitted, str(tmp_path / "nb"), overwrite=True)
+
+
+def test_run_record_holds_the_returned_metrics(spark, tiny_root, tmp_path):
+    import json
+    metrics = evaluate.offline_evaluation_job(spark, tiny_root, out_dir=str(tmp_path)).first().asDict()
+    lines = spark.read.text(str(tmp_path / "run_record")).collect()
+    assert [json.loads(r.value) for r in lines] == [{"cutoff": evaluate.CUTOFF, "k": evaluate.K, **metrics}]
+
+
+def test_exported_files_hold_the_returned_records(spark, tiny_root, tmp_path):
+    records = evaluate.recommendation_export(spark, tiny_root, out_dir=str(tmp_path))
+    written = spark.read.schema(records.schema).json(str(tmp_path / "export"))
+    assert written.count() > 0 and sorted(written.collect()) == sorted(records.collect())

@@ -102,3 +102,17 @@ def test_three_way_blend_evaluation(spark, tiny_root):
     for row in (first, hybrid_only):
         assert 0 <= row.precision <= 1 and 0 <= row.recall <= 1 and 0 <= row.ndcg <= 1
     assert first == again
+
+
+def test_holdout_metrics_repeat_and_stay_in_range(spark, tiny_root):
+    first, again = (factorize.als_holdout_evaluation(spark, tiny_root, rank=4, max_iter=3).first() for _ in range(2))
+    assert first == again and first.n_users > 0
+    assert all(0 <= value <= 1 for value in (first.precision, first.recall, first.ndcg))
+
+
+def test_hyperparameter_search_marks_the_best_row(spark, tiny_root):
+    grid = {"rank": [2, 4], "reg_param": [0.1], "alpha": [0.01]}
+    rows = factorize.als_hyperparameter_search(spark, tiny_root, grid=grid).collect()
+    assert sorted((r["rank"], r.reg_param, r.alpha) for r in rows) == [(2, 0.1, 0.01), (4, 0.1, 0.01)]
+    assert [r for r in rows if r.best] == [min(rows, key=lambda r: (-r.ndcg, r["rank"]))]
+    assert all(0 <= value <= 1 for r in rows for value in (r.precision, r.recall, r.ndcg))
