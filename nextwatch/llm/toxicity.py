@@ -26,6 +26,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nextwatch.llm.neardup import near_duplicates
+from nextwatch.llm.staging import staged
+
 WORDS = re.compile(r"[^\W_]+").findall
 SPARK_WORDS = r"[\p{L}\p{N}]+"
 STEMS = (8, 7, 6, 5, 4)
@@ -105,18 +108,14 @@ def fit_toxicity(sample: DataFrame, least_odds: float = 3.0, prior: float = 10.0
     """Fit word log-odds on a bounded sample with ``text`` and ``label`` (1: toxic).
 
     Near copies would make the words of one toxic text look toxic by themselves, so
-    documents that share the smallest hash of their words count once.  A word enters
+    each group of near copies counts once per label, and every other document counts.  A word enters
     the model when its log-odds are ``least_odds`` or more and two standard errors
     above zero; a beginning also needs ``family`` words in toxic texts, none of which makes up
     more than half of its occurrences.  At most
     ``max_terms`` terms are kept, the surest ones.  Without toxic rows nothing is toxic.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(SPARK_WORDS), F.lit(0)))
-    docs = sample.select("label", words.alias("words")).where(F.size("words") > 0)
-    for seed in (1, 2):
-        sketch = F.array_min(F.transform("words", lambda w: F.xxhash64(w, F.lit(seed))))
-        docs = docs.withColumn("sketch", sketch).dropDuplicates(["label", "sketch"]).drop("sketch")
-    docs = docs.persist()
+    docs = without_copies(sample).select("label", words.alias("words")).where(F.size("words") > 0).persist()
     sizes = {row.label: row.n for row in docs.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
@@ -135,6 +134,13 @@ def fit_toxicity(sample: DataFrame, least_odds: float = 3.0, prior: float = 10.0
     return ToxicModel({row.term: row.odds for row in rows})
 
 
+def without_copies(sample: DataFrame) -> DataFrame:
+    """``label, text`` of one document for each label in every group of near copies."""
+    rows = staged(sample.select(F.monotonically_increasing_id().alias("doc_id"), "label", "text"), "toxicity-sample")
+    groups = near_duplicates(rows).select("doc_id", "component_id")
+    return rows.join(groups, "doc_id").groupBy("label", "component_id").agg(F.min("text").alias("text")).select("label", "text")
+
+
 def stems_of(words: Column | str) -> Column:
     """The beginnings of the longer words of an array, each marked with a star."""
     def cut(length: int) -> Column:

@@ -139,6 +139,20 @@ def test_maximal_segments_equal_brute_force():
         assert [x[:2] for x in got] == [x[:2] for x in expected]
 
 
+def test_toxic_words_are_counted_in_every_text_but_once_in_near_copies(spark):
+    # Made-up texts: all share their common words, but in another order.
+    rng = random.Random(6)
+
+    def text(*extra):
+        return " ".join(rng.sample([f"common{i}" for i in range(30)] + list(extra), 30 + len(extra)))
+
+    copied = text("copied").split()
+    rows = [(text("vile"), 1) for _ in range(40)] + [(text(), 0) for _ in range(40)]
+    rows += [(" ".join([*copied, f"end{i}"]), 1) for i in range(30)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, label int"))
+    assert "vile" in model.terms and "copied" not in model.terms
+
+
 def test_classifiers_on_held_out_rows(spark, small_root):
     labels = jobs.read(spark, small_root, "labels")
     for result, target, accuracy in ((jobs.score_quality(spark, small_root), "quality", 0.9),
