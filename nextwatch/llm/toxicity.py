@@ -151,10 +151,14 @@ def stems_of(words: Column | str) -> Column:
 
 
 def with_log_odds(counts: DataFrame, toxic: int, clean: int, prior: float) -> DataFrame:
-    """Add ``odds`` (log-odds ratio under an informative Dirichlet prior) and ``at_least`` (it less two standard errors)."""
+    """Add ``odds`` (log-odds ratio under an informative Dirichlet prior) and ``at_least`` (it less two standard errors).
+
+    A sample without a term does not prove its absence, so at least one clean occurrence is
+    assumed.  A smaller count would also make the error of the purest terms the largest.
+    """
     background = F.lit(prior / (toxic + clean)) * (F.col("y1") + F.col("y0"))
     a1, a0 = background * toxic / (toxic + clean) + 0.01, background * clean / (toxic + clean) + 0.01
-    up, down = F.col("y1") + a1, F.col("y0") + a0
+    up, down = F.col("y1") + a1, F.greatest(F.col("y0") + a0, F.lit(1.0))
     odds = F.log(up / (toxic + prior - up)) - F.log(down / (clean + prior - down))
     return counts.select("term", "y1", odds.alias("odds"), (odds - 2 * F.sqrt(1 / up + 1 / down)).alias("at_least"))
 

@@ -153,6 +153,16 @@ def test_toxic_words_are_counted_in_every_text_but_once_in_near_copies(spark):
     assert "vile" in model.terms and "copied" not in model.terms
 
 
+def test_fewer_clean_occurrences_never_count_against_a_toxic_word(spark):
+    for toxic, clean in ((342, 2709), (3000, 3000), (30, 300)):
+        counts = spark.range(1, 31).selectExpr("'w' as term", "id as y1", "explode(sequence(0, 5)) as y0")
+        least = []
+        for y0 in range(6):
+            rows = toxicity.with_log_odds(counts.where(F.col("y0") == y0), toxic, clean, 10.0)
+            least.append(rows.where("odds >= 3 and at_least >= 0").agg(F.min("y1")).first()[0] or 31)
+        assert least == sorted(least)
+
+
 def test_classifiers_on_held_out_rows(spark, small_root):
     labels = jobs.read(spark, small_root, "labels")
     for result, target, accuracy in ((jobs.score_quality(spark, small_root), "quality", 0.9),
