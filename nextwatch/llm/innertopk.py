@@ -42,18 +42,18 @@ def build_levels(ids: np.ndarray, vectors: np.ndarray, k: int, scale: int) -> In
     def products(rows: np.ndarray, query: np.ndarray) -> np.ndarray:
         return (integers[rows] * query).sum(1)
 
-    def best(query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def best(query: np.ndarray, query_id: int) -> tuple[np.ndarray, np.ndarray]:
         query = np.floor(query * scale)[None]
         exact = query[0].astype(np.int64)
-        rows, least = np.arange(len(integers)), -np.inf
-        seeds = min(2 * k + 2, len(rows))  # the query itself may be among them
+        rows, least = np.flatnonzero(ids != query_id), -np.inf
+        seeds = min(2 * k, len(rows))
         for segments, level in zip(SEGMENTS, levels):
             own = statistics(query, segments)[0]
             bounds = level[rows] @ own
             if len(rows) > seeds:
                 first = rows[np.argpartition(-bounds, seeds - 1)[:seeds]]
                 known = np.sort(products(first, exact))[::-1]
-                least = max(least, known[min(k, len(known) - 1)])
+                least = max(least, known[k - 1])
             # Rounding must not discard a row whose bound is exact.
             rows = rows[bounds >= least - 1e-9 * (1 + np.abs(bounds))]
         return rows, products(rows, exact)

@@ -26,9 +26,9 @@ QUERY_ROWS = 1024
 SLICES = 16
 BLOCK = "size int, ids binary, vectors binary"
 
-# Builds an index of (ids, vectors); the index maps one query vector to the
-# positions of its best rows and their scores.
-Index = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+# Builds an index of (ids, vectors); the index maps one query vector and its id to the
+# positions of its best rows under other ids and their scores.
+Index = Callable[[np.ndarray, int], tuple[np.ndarray, np.ndarray]]
 BuildIndex = Callable[[np.ndarray, np.ndarray, int], Index]
 
 
@@ -72,14 +72,12 @@ def search(table: DataFrame, queries: DataFrame, id_col: str, vector_col: str, k
                 found = []
                 for query, vector in zip(np.frombuffer(row.query_ids, np.int64),
                                          np.frombuffer(row.query_vectors).reshape(-1, row.size)):
-                    where, scores = index(vector)
+                    where, scores = index(vector, query)
                     best: dict[int, float] = {}
                     for i in np.lexsort((ids[where], -scores)):
-                        other = int(ids[where[i]])
-                        if other != query:
-                            best.setdefault(other, scores[i])
-                            if len(best) == k:
-                                break
+                        best.setdefault(int(ids[where[i]]), scores[i])
+                        if len(best) == k:
+                            break
                     found.extend((query, other, score) for other, score in best.items())
                 yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 

@@ -72,6 +72,16 @@ def test_nearest_neighbours_recall_and_scores(spark):
     assert forest.nearest_neighbours(table.where("false"), table, k=5).count() == 0
 
 
+def test_small_tables_give_all_the_neighbours_they_hold(spark):
+    rng = np.random.default_rng(8)
+    for n in (3, 20):
+        rows = [(i, rng.normal(size=16).tolist()) for i in range(n)]
+        rows[2] = (2, rows[0][1])
+        table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+        got = forest.nearest_neighbours(table, table, k=5).groupBy("query_id").count().collect()
+        assert {r.query_id: r["count"] for r in got} == {i: min(n - 1, 5) for i in range(n)}
+
+
 def test_inner_products_equal_brute_force(spark):
     rows, table = vectors(spark)
     rows = rows + [(703, [0.0] * 16)]
