@@ -21,7 +21,7 @@ from functools import lru_cache, partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from nextwatch.llm.vectors import Index, search
+from nextwatch.llm.vectors import Index, kth_best, search
 
 TREES = 64
 BITS = 16
@@ -68,7 +68,7 @@ def build_forest(ids: np.ndarray, vectors: np.ndarray, k: int, share: float) ->
                 break
         scores = np.einsum("ij,j->i", vectors[where], query) / (norms[where] * length)
         if len(where) > 4 * k:  # all that tie with the last place stay
-            kept = scores >= np.partition(scores, -2 * k)[-2 * k]
+            kept = scores >= kth_best(ids[where], scores, k)
             where, scores = where[kept], scores[kept]
         return where, scores
 

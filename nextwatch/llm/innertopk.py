@@ -19,7 +19,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from nextwatch.llm.vectors import Index, search
+from nextwatch.llm.vectors import Index, kth_best, search
 
 SEGMENTS = (2, 8, 16)
 
@@ -52,8 +52,7 @@ def build_levels(ids: np.ndarray, vectors: np.ndarray, k: int, scale: int) -> In
             bounds = level[rows] @ own
             if len(rows) > seeds:
                 first = rows[np.argpartition(-bounds, seeds - 1)[:seeds]]
-                known = np.sort(products(first, exact))[::-1]
-                least = max(least, known[k - 1])
+                least = max(least, kth_best(ids[first], products(first, exact), k))
             # Rounding must not discard a row whose bound is exact.
             rows = rows[bounds >= least - 1e-9 * (1 + np.abs(bounds))]
         return rows, products(rows, exact)

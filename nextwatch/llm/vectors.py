@@ -32,6 +32,20 @@ Index = Callable[[np.ndarray, int], tuple[np.ndarray, np.ndarray]]
 BuildIndex = Callable[[np.ndarray, np.ndarray, int], Index]
 
 
+def kth_best(ids: np.ndarray, scores: np.ndarray, k: int) -> float:
+    """The k-th highest score when every id counts once, with its best; minus infinity if there are fewer ids."""
+    size = 2 * k
+    while True:
+        top = np.argpartition(-scores, size - 1)[:size] if size < len(scores) else np.arange(len(scores))
+        top = top[np.argsort(-scores[top])]
+        first = np.sort(np.unique(ids[top], return_index=True)[1])
+        if len(first) >= k:
+            return scores[top[first[k - 1]]]
+        if size >= len(scores):
+            return -np.inf
+        size *= 2
+
+
 def pack(df: DataFrame, id_col: str, vector_col: str, rows: int) -> DataFrame:
     """The usable vectors of ``df`` as blocks of at most ``rows`` rows, made within each input partition."""
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

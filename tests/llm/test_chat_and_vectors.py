@@ -82,6 +82,19 @@ def test_small_tables_give_all_the_neighbours_they_hold(spark):
         assert {r.query_id: r["count"] for r in got} == {i: min(n - 1, 5) for i in range(n)}
 
 
+def test_repeated_rows_count_as_one_candidate(spark):
+    rng = np.random.default_rng(9)
+    # Vectors of equal components have exact bounds, so a bound that is too high loses rows.
+    flat = [(i, [float(i)] * 16) for i in range(1, 61)]
+    table = spark.createDataFrame(flat * 3, "vec_id long, embedding array<double>").coalesce(1)
+    got = innertopk.top_inner_products(table, table.where("vec_id = 60"), k=10).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == list(range(59, 49, -1))
+    rows = [(i, rng.normal(size=16).tolist()) for i in range(60)]
+    table = spark.createDataFrame(rows * 3, "vec_id long, embedding array<double>").coalesce(1)
+    got = forest.nearest_neighbours(table, table, k=5).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in got} == {i: 5 for i in range(60)}
+
+
 def test_inner_products_equal_brute_force(spark):
     rows, table = vectors(spark)
     rows = rows + [(703, [0.0] * 16)]
