@@ -4,10 +4,10 @@ Each tree gives every vector a long string of bits, one per random hyperplane, a
 keeps the strings sorted.  A query descends each tree to the rows with its longest
 matching prefix.  If those are too few, it ascends: the prefix is shortened by one
 bit in all trees at once, which widens the range of matches in every sorted array,
-until the trees together offer ``share`` times the rows of the block.  Rows close to the
-query match in many trees, so the distinct rows must also be as many as that number of
-random matches would find, and hold ``k`` ids other than the query's own, or be all there
-are.  The prefix length so adapts to crowded and to empty regions, and no bucket is ever cut.
+until the trees together offer ``share`` times the rows of the block.  Matches of
+the whole string do not count towards that, as the query and its copies have them in every
+tree, and ``k`` ids other than the query's own must be among the rows, or all there are.
+The prefix length so adapts to crowded and to empty regions, and no bucket is ever cut.
 
 Candidates get their exact cosine on the original vectors in double precision.
 Zero vectors have no direction and take no part.  Vectors without any structure
@@ -54,17 +54,19 @@ def build_forest(ids: np.ndarray, vectors: np.ndarray, k: int, share: float) ->
             return np.empty(0, int), np.empty(0)
         own = hash_strings(query[None])[:, 0]
         others = ids[alive] != query_id
-        distinct = -np.expm1(-share) * np.count_nonzero(others)
+        equal = None
         for free in range(BITS + 1):  # bits of the string that may differ, the same in every tree
             low = own >> free << free
             ranges = [np.searchsorted(tree, (a, a + (1 << free))) for tree, a in zip(trees, low)]
-            if sum(b - a for a, b in ranges) < wanted and free < BITS:
+            offered = sum(b - a for a, b in ranges)
+            equal = offered if equal is None else equal
+            if offered - equal < wanted and free < BITS:
                 continue
             near = np.zeros(len(alive), bool)
             for rows, (a, b) in zip(order, ranges):
                 near[rows[a:b]] = True
             where = alive[near & others]
-            if len(where) >= distinct and len(np.unique(ids[where])) >= k:
+            if len(np.unique(ids[where])) >= k:
                 break
         scores = np.einsum("ij,j->i", vectors[where], query) / (norms[where] * length)
         if len(where) > 4 * k:  # all that tie with the last place stay
