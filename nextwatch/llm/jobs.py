@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextwatch.llm import bpe, forest, innertopk, language, mixing, neardup, quality, samples, toxicity, unigram
+from nextwatch.llm import bpe, forest, innertopk, language, mixing, neardup, pagetext, quality, samples, toxicity, unigram
 from nextwatch.session import table_path
 
 MIX_WEIGHTS = (5, 2, 1)
@@ -119,3 +119,8 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Component of near-duplicates for every document, at 80 % of shared four-word runs."""
     return neardup.near_duplicates(read(spark, folder, "documents"))
+
+
+def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page and its length."""
+    return pagetext.extract_pages(read(spark, folder, "pages").select("page_id", "url", "html"))
