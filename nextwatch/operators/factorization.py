@@ -15,6 +15,7 @@ whatever the catalog, nothing passes through the driver, and merging the best
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -135,26 +136,85 @@ def top_unseen(fm: FactorModel, interactions: DataFrame, n: int = 100, users: Da
     ``users`` restricts the viewers (default: every viewer the model knows).
     Block sizes bound the memory of a task and do not change the result.
     """
-    def block_of(index: str, size: int) -> Column:
-        return F.floor(F.col(index) / size).cast("int")
+    factors = fm.model.userFactors.withColumnRenamed("id", "uidx")
+    if users is not None:
+        factors = factors.join(fm.users.join(users.select("user_id"), "user_id", "left_semi"), "uidx", "left_semi")
+    return best_for_factors(fm, factors, fm.users, interactions, n, user_block, item_block)
+
+
+def best_for_factors(fm: FactorModel, factors: DataFrame, index: DataFrame, interactions: DataFrame, n: int = 100,
+                     user_block: int = USER_BLOCK, item_block: int = ITEM_BLOCK) -> DataFrame:
+    """As :func:`top_unseen` for viewers with the given ``factors`` (``uidx, features``).
+
+    ``index`` numbers the viewers densely (``user_id, uidx``); they need not be known to the model.
+    """
+    def block_of(index_col: str, size: int) -> Column:
+        return F.floor(F.col(index_col) / size).cast("int")
 
     def every_block(ids: DataFrame, size: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(max(0, ids.count() - 1) // size)))
 
-    seen = (interactions.join(fm.users, "user_id").join(fm.items, "anime_id")
+    seen = (interactions.join(index, "user_id").join(fm.items, "anime_id")
             .groupBy("uidx", block_of("iidx", item_block).alias("item_block")).agg(F.collect_set("iidx").alias("seen")))
-    wanted = fm.users if users is None else fm.users.join(users.select("user_id"), "user_id", "left_semi")
-    viewers = (fm.model.userFactors.withColumnRenamed("id", "uidx").join(wanted, "uidx")
-               .select("uidx", "features", block_of("uidx", user_block).alias("user_block"),
-                       every_block(fm.items, item_block).alias("item_block"))
+    viewers = (factors.select("uidx", "features", block_of("uidx", user_block).alias("user_block"),
+                              every_block(fm.items, item_block).alias("item_block"))
                .join(seen, ["uidx", "item_block"], "left"))
     items = (fm.model.itemFactors.withColumnRenamed("id", "iidx")
              .select("iidx", "features", block_of("iidx", item_block).alias("item_block"),
-                     every_block(fm.users, user_block).alias("user_block")))
+                     every_block(index, user_block).alias("user_block")))
     pair = ["user_block", "item_block"]
     best = (viewers.groupBy(*pair).cogroup(items.groupBy(*pair))
             .applyInPandas(lambda left, right: _best_in_block(left, right, n), "uidx int, iidx int, score long"))
     # Numbers follow the order of anime_id, so ties may be broken by either.
     ranked = top_per_group(best, ["uidx"], [F.col("score").desc(), F.col("iidx")], n)
-    return (ranked.join(fm.users, "uidx").join(fm.items, "iidx")
+    return (ranked.join(index, "uidx").join(fm.items, "iidx")
             .select("user_id", F.col("rank").cast("int"), "anime_id", "score"))
+
+
+def gramian(factors: DataFrame, rank: int) -> np.ndarray:
+    """Sum of the outer products of all ``features`` with themselves, a ``rank`` x ``rank`` matrix."""
+    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((rank, rank))
+        for batch in batches:
+            if len(batch):
+                part = np.stack(batch["features"].to_numpy()).astype(np.float64)
+                total += part.T @ part
+        yield pd.DataFrame({"cell": range(rank * rank), "value": total.ravel()})
+
+    cells = factors.select("features").mapInPandas(partial_sums, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value"))
+    found = np.zeros(rank * rank)
+    for row in cells.collect():
+        found[row.cell] = row.value
+    return found.reshape(rank, rank)
+
+
+def fold_in_viewers(fm: FactorModel, interactions: DataFrame, index: DataFrame) -> DataFrame:
+    """Preference vectors of viewers for the model's title factors as they are: ``uidx, features``.
+
+    The vector of a viewer is the least-squares solution that an ALS half-step would give for the
+    viewer's ``interactions``: confidence 1 + alpha * strength for titles with a strength, 1 for
+    all others, and regularization in proportion to the number of titles with a strength.  Titles that
+    the model does not know play no part; viewers without any known title have no row.
+    """
+    rank, alpha, reg = fm.model.rank, float(fm.params["alpha"]), float(fm.params["reg_param"])
+    every_title = gramian(fm.model.itemFactors, rank)
+    factors = fm.items.join(fm.model.itemFactors.withColumnRenamed("id", "iidx"), "iidx")
+    # One row a viewer, with no more entries than the catalog has titles; sorted, so that sums repeat.
+    rows = (interactions.join(index, "user_id").join(factors, "anime_id")
+            .groupBy("uidx").agg(F.array_sort(F.collect_list(F.struct("iidx", "strength", "features"))).alias("seen"))
+            .select("uidx", F.transform("seen", lambda s: s["strength"].cast("float")).alias("strengths"),
+                    F.flatten(F.transform("seen", lambda s: s["features"])).alias("flat")))
+
+    @F.pandas_udf("array<float>")
+    def solve(strengths: pd.Series, flat: pd.Series) -> pd.Series:
+        found = []
+        for strength, values in zip(strengths, flat):
+            titles = np.asarray(values, np.float64).reshape(-1, rank)
+            extra = alpha * np.abs(np.asarray(strength, np.float64))
+            liked = np.asarray(strength) > 0
+            left = every_title + (titles * extra[:, None]).T @ titles + reg * liked.sum() * np.eye(rank)
+            right = ((1 + extra) * liked) @ titles
+            found.append(np.linalg.solve(left, right).astype(np.float32) if liked.any() else np.zeros(rank, np.float32))
+        return pd.Series(found)
+
+    return rows.select("uidx", solve("strengths", "flat").alias("features"))

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from nextwatch.operators import factorization as fz
-from nextwatch.plans import factorize, recommend
+from nextwatch.plans import evaluate, factorize, recommend
 from nextwatch.plans.hybrid import TableExists
 
 
@@ -116,3 +116,41 @@ def test_hyperparameter_search_marks_the_best_row(spark, tiny_root):
     assert sorted((r["rank"], r.reg_param, r.alpha) for r in rows) == [(2, 0.1, 0.01), (4, 0.1, 0.01)]
     assert [r for r in rows if r.best] == [min(rows, key=lambda r: (-r.ndcg, r["rank"]))]
     assert all(0 <= value <= 1 for r in rows for value in (r.precision, r.recall, r.ndcg))
+
+
+def test_folded_in_viewers_match_the_last_half_step(spark, tiny_root, tmp_path):
+    interactions = recommend.build_interactions(spark, tiny_root)
+    fm = fz.fit_factors(interactions, str(tmp_path / "fit"), rank=4, reg_param=0.2, alpha=0.05, max_iter=3)
+    solved = {r.uidx: r.features for r in fz.fold_in_viewers(fm, interactions, fm.users).collect()}
+    fitted = {r.id: r.features for r in fm.model.userFactors.collect()}
+    assert solved.keys() == fitted.keys() and len(fitted) > 100
+    for uidx, features in fitted.items():
+        assert solved[uidx] == pytest.approx(features, rel=1e-3, abs=1e-4)
+
+
+def test_viewers_unknown_to_a_model_get_lists(spark, planted, tmp_path):
+    fm = fz.fit_factors(planted, str(tmp_path / "fit"), rank=2, reg_param=0.01, alpha=1.0, max_iter=15)
+    newcomers = spark.createDataFrame(
+        [(u, i + 9_000_000_000, 100) for u, titles in {1: (0, 2, 4), 2: (1, 3, 5), 3: (0, 2, 4), 4: (77,)}.items() for i in titles]
+        + [(5, 9_000_000_000, 0)], "user_id long, anime_id long, strength long")
+    index = fz.dense_ids(newcomers, "user_id", "uidx")
+    lists = {}
+    for r in fz.best_for_factors(fm, fz.fold_in_viewers(fm, newcomers, index), index, newcomers, 7).orderBy("user_id", "rank").collect():
+        lists.setdefault(r.user_id, []).append((r.anime_id - 9_000_000_000, r.score))
+    assert {i for i, _ in lists[1]} == set(range(6, 20, 2)) and {i for i, _ in lists[2]} == set(range(7, 20, 2))
+    assert lists[1] == lists[3] and lists.keys() == {1, 2, 3}  # no known title, or none watched: no list
+
+
+def test_refresh_leaves_the_model_and_serves_active_viewers(spark, tiny_root, tmp_path):
+    factorize.train_model(spark, tiny_root, str(tmp_path / "t"), rank=4, max_iter=3,
+                          interactions=evaluate.train_interactions(spark, tiny_root))
+    before = sorted((p, p.stat().st_mtime_ns) for p in (tmp_path / "t" / "model").rglob("*"))
+    got = factorize.als_viewer_refresh_job(spark, tiny_root, f"{tmp_path}/t/model", str(tmp_path / "out"))
+    assert sorted((p, p.stat().st_mtime_ns) for p in (tmp_path / "t" / "model").rglob("*")) == before
+    current = recommend.build_interactions(spark, tiny_root)
+    active = {r.user_id for r in current.where("last_ts >= TIMESTAMP_NTZ '2024-11-01 00:00:00'").select("user_id").distinct().collect()}
+    served = {r.user_id for r in got.select("user_id").distinct().collect()}
+    known = {r.user_id for r in evaluate.train_interactions(spark, tiny_root).select("user_id").distinct().collect()}
+    assert served <= active and len(served) > 0.9 * len(active) and served - known
+    assert got.join(current, ["user_id", "anime_id"]).count() == 0 and got.where("score <= 0").count() == 0
+    assert got.groupBy("user_id").agg(F.max("rank").alias("m"), F.count("*").alias("n")).where("m <> n OR n > 100").count() == 0
