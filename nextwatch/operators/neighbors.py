@@ -40,12 +40,24 @@ def cooccurrence_neighbors(history: DataFrame, n: int = 20) -> DataFrame:
     whose cap bounds the self join to n^2 rows per viewer.  Pairs are counted
     map-side before their shuffle and scored once, then mirrored.
     """
-    held = history.select("user_id", "anime_id")
-    left = held.select("user_id", F.col("anime_id").alias("x"))
-    right = held.select("user_id", F.col("anime_id").alias("y"))
-    counts = (left.join(right, "user_id").where(F.col("x") < F.col("y"))
-              .groupBy("x", "y").agg(F.count(F.lit(1)).alias("c")))
-    audience = held.groupBy(F.col("anime_id").alias("x")).agg(F.count(F.lit(1)).alias("a"))
+    return neighbors_from_counts(pair_counts(history), audiences(history), n)
+
+
+def pair_counts(history: DataFrame) -> DataFrame:
+    """Viewers that hold both titles of a pair: ``x, y, c`` with x < y."""
+    left = history.select("user_id", F.col("anime_id").alias("x"))
+    right = history.select("user_id", F.col("anime_id").alias("y"))
+    return (left.join(right, "user_id").where(F.col("x") < F.col("y"))
+            .groupBy("x", "y").agg(F.count(F.lit(1)).alias("c")))
+
+
+def audiences(history: DataFrame) -> DataFrame:
+    """Viewers that hold each title: ``x, a``."""
+    return history.groupBy(F.col("anime_id").alias("x")).agg(F.count(F.lit(1)).alias("a"))
+
+
+def neighbors_from_counts(counts: DataFrame, audience: DataFrame, n: int = 20) -> DataFrame:
+    """The neighbor table of :func:`cooccurrence_neighbors` from its pair counts and audiences."""
     both = counts.join(audience, "x").join(audience.withColumnsRenamed({"x": "y", "a": "b"}), "y")
     ab = F.col("a").cast("double") * F.col("b").cast("double")
     sim = F.floor(F.col("c").cast("double") / F.sqrt(ab) * F.lit(1_000_000.0) + F.lit(0.5)).cast("long")

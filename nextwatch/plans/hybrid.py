@@ -18,6 +18,7 @@ from nextwatch.operators.interactions import build_interactions, recent_history
 from nextwatch.operators.neighbors import content_neighbors_by_block, cooccurrence_neighbors
 from nextwatch.operators.popularity import popular_items
 from nextwatch.operators.scoring import blend_wide, neighbor_scores, recommend_next
+from nextwatch.session import path_exists
 
 # Blend weights of the two scorers: collaborative 70, content 30.
 DEFAULT_WEIGHTS = {"cooccurrence": 70, "content": 30}
@@ -118,17 +119,10 @@ class TableExists(FileExistsError):
     """A saved table is already at the target path and overwriting was not asked for."""
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def save_neighbor_tables(fitted: HybridTables, path: str, overwrite: bool = False) -> None:
     """Save the neighbor and popular tables under ``path``; refuse to replace a saved set by default."""
     spark = fitted.cooccurrence.sparkSession
-    if _exists(spark, path) and not overwrite:
+    if path_exists(spark, path) and not overwrite:
         raise TableExists(f"{path} already holds saved tables; pass overwrite=True to replace them")
     mode = "overwrite" if overwrite else "errorifexists"
     fitted.cooccurrence.write.mode(mode).parquet(f"{path}/cooccurrence_neighbors")

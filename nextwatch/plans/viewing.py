@@ -50,6 +50,17 @@ def continue_watching_job(spark: SparkSession, root: str, out_dir: str | None =
     return _replace(found, f"{out_dir}/continue_watching")
 
 
+def sequence_lists(seen: DataFrame, viewers: DataFrame, out_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` next titles of ``viewers`` by what others started after the same title, then popular ones.
+
+    Writes ``transitions``, ``popular_titles`` and ``candidates`` under ``out_dir``.
+    """
+    transitions = _replace(viewing.next_title_transitions(seen), f"{out_dir}/transitions")
+    popular = _replace(popular_items(seen), f"{out_dir}/popular_titles")
+    scored = _replace(viewing.transition_candidates(seen, transitions, viewers, k), f"{out_dir}/candidates")
+    return recommend_next(viewers, scored, seen, popular, k)
+
+
 def sequence_recommendations_job(spark: SparkSession, root: str, out_dir: str | None = None, k: int = 10) -> DataFrame:
     """Each viewer's ``k`` next titles by what others started after the same title, filled up with popular ones.
 
@@ -57,9 +68,6 @@ def sequence_recommendations_job(spark: SparkSession, root: str, out_dir: str |
     ``recommendations`` under ``out_dir``, replacing an earlier run's tables.
     """
     out_dir = out_dir or new_run_dir(spark, "sequence")
-    viewers = read_table(spark, root, "viewers").select("user_id")
     seen = _replace(build_interactions(_activity(spark, root)), f"{out_dir}/interactions")
-    transitions = _replace(viewing.next_title_transitions(seen), f"{out_dir}/transitions")
-    popular = _replace(popular_items(seen), f"{out_dir}/popular_titles")
-    scored = _replace(viewing.transition_candidates(seen, transitions, viewers, k), f"{out_dir}/candidates")
-    return _replace(recommend_next(viewers, scored, seen, popular, k), f"{out_dir}/recommendations")
+    viewers = read_table(spark, root, "viewers").select("user_id")
+    return _replace(sequence_lists(seen, viewers, out_dir, k), f"{out_dir}/recommendations")

@@ -64,20 +64,27 @@ WHERE NOT coalesce(t.episodes >= 1 AND next_episode > t.episodes, false)
   AND NOT EXISTS (SELECT 1 FROM cur c WHERE c.user_id = l.user_id AND c.anime_id = l.anime_id
                   AND c.status IN ('completed', 'dropped'))"""
 
-SEQUENCE_RECOMMENDATIONS_JOB_SQL = f"""WITH {_BASE}, {_TRANSITIONS}, {_POPULAR},
+def sequence_for(users: str) -> str:
+    """CTEs ending in ``recs``: ten titles by what follows the latest one, then popular ones, for the user ids in ``users``."""
+    return f"""{_TRANSITIONS},
+who AS (SELECT DISTINCT user_id FROM {users}),
 now AS (SELECT user_id, anime_id FROM (
           SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY first_ts DESC, anime_id DESC) AS rn FROM inter)
         WHERE rn = 1),
-model AS (
+followers AS (
   SELECT v.user_id, t.next_id AS anime_id, t.n_users AS score
-  FROM viewers v JOIN now USING (user_id) JOIN trans t USING (anime_id)
+  FROM who v JOIN now USING (user_id) JOIN trans t USING (anime_id)
   WHERE NOT EXISTS (SELECT 1 FROM inter i WHERE i.user_id = v.user_id AND i.anime_id = t.next_id)),
 offers AS (
-  SELECT user_id, anime_id, score, 'model' AS origin, 0 AS part, -score AS place FROM model
+  SELECT user_id, anime_id, score, 'model' AS origin, 0 AS part, -score AS place FROM followers
   UNION ALL
-  SELECT v.user_id, p.anime_id, 0, 'popular', 1, p.rank FROM viewers v CROSS JOIN popular p
+  SELECT v.user_id, p.anime_id, 0, 'popular', 1, p.rank FROM who v CROSS JOIN popular p
   WHERE NOT EXISTS (SELECT 1 FROM inter i WHERE i.user_id = v.user_id AND i.anime_id = p.anime_id)
-    AND NOT EXISTS (SELECT 1 FROM model m WHERE m.user_id = v.user_id AND m.anime_id = p.anime_id))
-SELECT user_id, CAST(r AS INTEGER) AS rank, anime_id, score, origin FROM (
-  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY part, place, anime_id) AS r FROM offers)
-WHERE r <= 10"""
+    AND NOT EXISTS (SELECT 1 FROM followers m WHERE m.user_id = v.user_id AND m.anime_id = p.anime_id)),
+recs AS (
+  SELECT user_id, CAST(r AS INTEGER) AS rank, anime_id, score, origin FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY part, place, anime_id) AS r FROM offers)
+  WHERE r <= 10)"""
+
+
+SEQUENCE_RECOMMENDATIONS_JOB_SQL = f"WITH {_BASE}, {_POPULAR}, {sequence_for('viewers')} SELECT * FROM recs"

@@ -70,3 +70,9 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 def table_path(root: str, name: str) -> str:
     """Path of table ``name`` stored as Parquet under ``root``."""
     return os.path.join(root, f"{name}.parquet") if "://" not in root else f"{root.rstrip('/')}/{name}.parquet"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in the file system that its scheme names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
