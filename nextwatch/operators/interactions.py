@@ -101,10 +101,14 @@ def merge_interactions(existing: DataFrame, new_activity: DataFrame, merged_ids:
     merged interactions and the updated set of merged event ids.
     """
     fresh = new_activity.join(merged_ids.select("event_id"), "event_id", "left_anti")
-    delta = build_interactions(fresh)
-    both = existing.select(*INTERACTION_COLUMNS).unionByName(delta.select(*INTERACTION_COLUMNS))
-    merged = (both.groupBy("user_id", "anime_id")
-              .agg(F.sum("n_events").alias("n_events"), F.sum("strength").alias("strength"),
-                   F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")))
+    merged = add_interactions(existing, build_interactions(fresh))
     ids = merged_ids.select("event_id").unionByName(fresh.select("event_id")).distinct()
     return merged, ids
+
+
+def add_interactions(existing: DataFrame, more: DataFrame) -> DataFrame:
+    """Interactions of both tables, whose events must differ, with one row per viewer and title."""
+    both = existing.select(*INTERACTION_COLUMNS).unionByName(more.select(*INTERACTION_COLUMNS))
+    return (both.groupBy("user_id", "anime_id")
+            .agg(F.sum("n_events").alias("n_events"), F.sum("strength").alias("strength"),
+                 F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")))
