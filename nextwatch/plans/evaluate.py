@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +14,10 @@ from nextwatch.operators import evaluation, scoring
 from nextwatch.operators import events as ev
 from nextwatch.operators import interactions as inter
 from nextwatch.operators.popularity import popular_items
-from nextwatch.plans.hybrid import (fit_content, fit_hybrid, hybrid_blend, hybrid_recommend, load_neighbor_tables,
-                                    save_neighbor_tables, users_of)
+from nextwatch.plans.hybrid import (HybridTables, fit_content, fit_hybrid, hybrid_blend, hybrid_recommend,
+                                    hybrid_scores, load_neighbor_tables, needed_scores, save_neighbor_tables, users_of)
 from nextwatch.session import new_run_dir
+from nextwatch.sources import versions
 from nextwatch.sources.tables import read_table
 
 # Start of the hold-out period for offline evaluation.
@@ -28,20 +31,21 @@ def _activity(spark: SparkSession, root: str) -> DataFrame:
     return ev.watch_activity(read_table(spark, root, "watch_events"))
 
 
-def hybrid_recommendations_job(spark: SparkSession, root: str, out_dir: str | None = None, k: int = K) -> DataFrame:
+def hybrid_recommendations_job(spark: SparkSession, root: str, out_dir: str | None = None, k: int = K,
+                               weights: dict[str, int] | None = None) -> DataFrame:
     """Batch run: stage tables and every viewer's ``k`` next titles, written under ``out_dir``.
 
     Input schemas are checked first.  Writes ``interactions``,
     ``popular_titles``, ``cooccurrence_neighbors``, ``content_neighbors`` and
     ``recommendations`` (each replacing an earlier run) and returns the
-    recommendations.
+    recommendations.  ``weights`` replace the 70/30 blend, for example by :func:`chosen_weights`.
     """
     out_dir = out_dir or new_run_dir(spark, "hybrid")
     events = read_table(spark, root, "watch_events")
     titles = read_table(spark, root, "titles")
     viewers = read_table(spark, root, "viewers")
     fitted = fit_hybrid(ev.watch_activity(events), titles, work_dir=out_dir)
-    recs = hybrid_recommend(fitted, viewers, k)
+    recs = hybrid_recommend(fitted, viewers, k, weights)
     recs.write.mode("overwrite").parquet(f"{out_dir}/recommendations")
     return spark.read.parquet(f"{out_dir}/recommendations")
 
@@ -77,16 +81,22 @@ def train_interactions(spark: SparkSession, root: str) -> DataFrame:
     return inter.build_interactions(inter.activity_before(_activity(spark, root), CUTOFF))
 
 
-def _evaluate_hybrid(spark: SparkSession, root: str, cutoff: dt.datetime | str,
-                     until: dt.datetime | str | None, work_dir: str, k: int = K,
-                     content: DataFrame | None = None) -> DataFrame:
-    """Fit the hybrid on activity before ``cutoff`` and score it on the pairs first seen after it."""
-    split = inter.split_interactions(_activity(spark, root), cutoff, until)
+def _fit_before(spark: SparkSession, root: str, cutoff: dt.datetime | str, until: dt.datetime | str | None, work_dir: str,
+                content: DataFrame | None = None, activity: DataFrame | None = None) -> tuple[HybridTables, DataFrame]:
+    """The hybrid fitted on activity before ``cutoff``, and the pairs first seen after it (and before ``until``)."""
+    split = inter.split_interactions(activity or _activity(spark, root), cutoff, until)
     split.write.mode("overwrite").parquet(f"{work_dir}/split")
     split = spark.read.parquet(f"{work_dir}/split")
-    test = inter.holdout_side(split)
     fitted = fit_hybrid(None, read_table(spark, root, "titles"), work_dir=work_dir,
                         interactions=inter.train_side(split), content=content)
+    return fitted, inter.holdout_side(split)
+
+
+def _evaluate_hybrid(spark: SparkSession, root: str, cutoff: dt.datetime | str,
+                     until: dt.datetime | str | None, work_dir: str, k: int = K,
+                     content: DataFrame | None = None, activity: DataFrame | None = None) -> DataFrame:
+    """Fit the hybrid on activity before ``cutoff`` and score it on the pairs first seen after it."""
+    fitted, test = _fit_before(spark, root, cutoff, until, work_dir, content, activity)
     recs = hybrid_recommend(fitted, users_of(test), k)
     return evaluation.ranking_metrics_per_user(recs, test, k)
 
@@ -135,12 +145,52 @@ def rolling_cutoff_evaluation(spark: SparkSession, root: str, cutoffs: list[dt.d
     """Backtest: one metrics row per monthly cutoff, test pairs first seen within the month after it."""
     run = new_run_dir(spark, "rolling-evaluation")
     content = fit_content(read_table(spark, root, "titles"), f"{run}/catalog")
+    _activity(spark, root).write.parquet(f"{run}/activity")  # repeated deliveries are dropped once for all cutoffs
+    activity = spark.read.parquet(f"{run}/activity")
     rows = None
     for cutoff in cutoffs or ROLLING_CUTOFFS:
         work = f"{run}/{cutoff:%Y-%m-%d}"
-        per_user = _evaluate_hybrid(spark, root, cutoff, _next_month(cutoff), work, k, content=content)
+        per_user = _evaluate_hybrid(spark, root, cutoff, _next_month(cutoff), work, k, content, activity)
         per_user.write.mode("overwrite").parquet(f"{work}/per_user")
         metrics = evaluation.mean_metrics(spark.read.parquet(f"{work}/per_user")).select(
             inter.as_timestamp(cutoff).alias("cutoff"), *evaluation.METRIC_COLUMNS)
         rows = metrics if rows is None else rows.unionByName(metrics)
     return rows
+
+
+# Start of the month on which blend weights are chosen; it ends where the final hold-out begins.
+VALIDATION_CUTOFF = dt.datetime(2024, 10, 1)
+
+
+def blend_weight_search_job(spark: SparkSession, root: str, out_dir: str | None = None,
+                            cooccurrence_weights: Sequence[int] = range(0, 101, 10), k: int = K) -> DataFrame:
+    """Metrics of the hybrid for each weight of the co-occurrence scores, out of 100, on the month before the hold-out.
+
+    The hybrid is fitted and test viewers are scored once; only the blend differs between rows.  A scorer
+    of weight 0 is left out.  ``best`` marks the row with the greatest NDCG, the smallest weight among equal
+    ones, and its weights are recorded under ``out_dir`` for :func:`chosen_weights`.
+    """
+    out_dir = out_dir or new_run_dir(spark, "blend-weights")
+    work = new_run_dir(spark, "blend-weights-fit")
+    fitted, test = _fit_before(spark, root, VALIDATION_CUTOFF, _next_month(VALIDATION_CUTOFF), work)
+    viewers = users_of(test)
+    seen = fitted.interactions.join(viewers, "user_id", "left_semi")
+    hybrid_scores(replace(fitted, interactions=seen)).write.parquet(f"{work}/scores")
+    scores = spark.read.parquet(f"{work}/scores").repartition("user_id")
+    for weight in cooccurrence_weights:
+        weights = {name: w for name, w in {"cooccurrence": weight, "content": 100 - weight}.items() if w}
+        needed_scores(scoring.blend_wide(scores, weights), fitted.popular, k).write.parquet(f"{work}/blend-{weight}")
+        recs = scoring.recommend_next(viewers, spark.read.parquet(f"{work}/blend-{weight}"), seen, fitted.popular, k)
+        metrics = evaluation.mean_metrics(evaluation.ranking_metrics_per_user(recs, test, k))
+        (metrics.select(F.lit(weight).alias("cooccurrence_weight"), *evaluation.METRIC_COLUMNS)
+         .write.parquet(f"{work}/metrics/{weight}"))
+    metrics = spark.read.parquet(*[f"{work}/metrics/{weight}" for weight in cooccurrence_weights])
+    best = metrics.orderBy(F.desc("ndcg"), "cooccurrence_weight").first()
+    versions.commit(spark, out_dir, {"weights": {"cooccurrence": best.cooccurrence_weight, "content": 100 - best.cooccurrence_weight},
+                                     "cutoff": str(VALIDATION_CUTOFF), "k": k, "ndcg": best.ndcg})
+    return metrics.withColumn("best", F.col("cooccurrence_weight") == best.cooccurrence_weight)
+
+
+def chosen_weights(spark: SparkSession, weights_dir: str) -> dict[str, int]:
+    """The blend weights last chosen by :func:`blend_weight_search_job`, without scorers of weight 0."""
+    return {name: weight for name, weight in versions.latest(spark, weights_dir)["weights"].items() if weight}

@@ -28,8 +28,8 @@ test AS (
   HAVING min(ts) >= TIMESTAMP '{cutoff}'{upper.replace('first_ts', 'min(ts)')})"""
 
 
-def _evaluation(cutoff: str, until: str | None = None) -> str:
-    return f"{all_scores(cutoff)}, {_test_pairs(cutoff, until)}, {recommend_for('test')}, {_METRICS}"
+def _evaluation(cutoff: str, until: str | None = None, cooccurrence_weight: int = 70) -> str:
+    return f"{all_scores(cutoff, cooccurrence_weight)}, {_test_pairs(cutoff, until)}, {recommend_for('test')}, {_METRICS}"
 
 
 HYBRID_RECOMMENDATIONS_JOB_SQL = RECOMMEND_NEXT_SQL
@@ -86,3 +86,8 @@ def _month_after(day: str) -> str:
 ROLLING_CUTOFF_EVALUATION_SQL = "\nUNION ALL\n".join(
     f"(WITH {_evaluation(c, _month_after(c))} SELECT TIMESTAMP '{c}' AS cutoff, * FROM mean)"
     for c in [f"2024-{m:02d}-01 00:00:00" for m in range(7, 13)])
+
+BLEND_WEIGHT_SEARCH_JOB_SQL = f"""WITH searched AS ({" UNION ALL ".join(
+    f"(WITH {_evaluation('2024-10-01 00:00:00', CUTOFF, w)} SELECT CAST({w} AS INTEGER) AS cooccurrence_weight, * FROM mean)"
+    for w in range(0, 101, 10))})
+SELECT *, row_number() OVER (ORDER BY ndcg DESC, cooccurrence_weight) = 1 AS best FROM searched"""

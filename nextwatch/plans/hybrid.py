@@ -94,13 +94,18 @@ def hybrid_recommend(fitted: HybridTables, users: DataFrame, k: int = 10,
     """
     seen = fitted.interactions.join(users_of(users), "user_id", "left_semi")
     blended = hybrid_blend(replace(fitted, interactions=seen), weights)
-    best = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "anime_id")
-    popular = F.broadcast(fitted.popular.select("anime_id", F.lit(True).alias("popular")))  # at most its top n
-    needed = (blended.withColumn("place", F.row_number().over(best)).join(popular, "anime_id", "left")
-              .where((F.col("place") <= k) | F.col("popular")).select("user_id", "anime_id", "score"))
+    needed = needed_scores(blended, fitted.popular, k)
     return recommend_next(users, _stage(needed, fitted.work_dir, "blended_scores"), seen, fitted.popular, k)
 
 
+def needed_scores(blended: DataFrame, popular_titles: DataFrame, k: int) -> DataFrame:
+    """The rows of ``blended`` that lists of ``k`` depend on: each viewer's ``k`` best, and those of popular titles."""
+    best = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "anime_id")
+    popular = F.broadcast(popular_titles.select("anime_id", F.lit(True).alias("popular")))  # at most its top n
+    return (blended.withColumn("place", F.row_number().over(best)).join(popular, "anime_id", "left")
+            .where((F.col("place") <= k) | F.col("popular")).select("user_id", "anime_id", "score"))
+
+
 def stage_tables(spark: SparkSession, work_dir: str) -> HybridTables:
     """Stage tables previously written by :func:`fit_hybrid` with this ``work_dir``."""
     read = spark.read.parquet

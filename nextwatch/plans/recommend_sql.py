@@ -89,15 +89,18 @@ def _scores(name: str, neighbors: str) -> str:
   WHERE i.user_id IS NULL AND s.score > 0)"""
 
 
-_BLEND = """
+def _blend(cooccurrence: int, content: int) -> str:
+    return f"""
 co_max AS (SELECT user_id, max(score) AS m FROM sco GROUP BY user_id),
 ct_max AS (SELECT user_id, max(score) AS m FROM sct GROUP BY user_id),
 co_norm AS (SELECT s.user_id, s.anime_id, s.score * 1000000 // m.m AS norm FROM sco s JOIN co_max m USING (user_id)),
 ct_norm AS (SELECT s.user_id, s.anime_id, s.score * 1000000 // m.m AS norm FROM sct s JOIN ct_max m USING (user_id)),
 blend AS (
   SELECT user_id, anime_id,
-         CAST((70 * coalesce(a.norm, 0) + 30 * coalesce(b.norm, 0)) // 100 AS BIGINT) AS score
-  FROM co_norm a FULL OUTER JOIN ct_norm b USING (user_id, anime_id))"""
+         CAST(({cooccurrence} * coalesce(a.norm, 0) + {content} * coalesce(b.norm, 0)) // 100 AS BIGINT) AS score
+  FROM co_norm a FULL OUTER JOIN ct_norm b USING (user_id, anime_id)
+  WHERE ({cooccurrence} > 0 AND a.norm IS NOT NULL) OR ({content} > 0 AND b.norm IS NOT NULL))"""
+
 
 _POPULAR = """
 popular AS (
@@ -107,10 +110,10 @@ popular AS (
   WHERE rank <= 100)"""
 
 
-def all_scores(train_before: str | None = None) -> str:
+def all_scores(train_before: str | None = None, cooccurrence_weight: int = 70) -> str:
     """CTEs of the whole hybrid up to ``blend`` and ``popular``, fitted on activity before a cutoff."""
     return ",".join([_base(train_before), _FEATURES, _HISTORY, _COOC, _jaccard("ct", True),
-                     _scores("sco", "co"), _scores("sct", "ct"), _BLEND, _POPULAR])
+                     _scores("sco", "co"), _scores("sct", "ct"), _blend(cooccurrence_weight, 100 - cooccurrence_weight), _POPULAR])
 
 
 def recommend_for(users: str, k: int = 10) -> str:
