@@ -7,8 +7,9 @@ after their bracket (one more, if they have some), so a text can neither end its
 turn nor start another, and reading back removes exactly that backslash.
 
 A conversation beyond the budget becomes several windows.  Running totals of its turns'
-tokens choose spans that end with a turn.  Every window keeps a leading system turn and
-repeats the latest turns before its span within ``history`` tokens.  The loss mask covers
+tokens choose spans that end with a turn.  Every window keeps a leading system turn of up to
+half the budget and repeats the latest turns before its span within ``history`` tokens; a longer
+system turn stands in its own place only.  The loss mask covers
 the assistant texts of the span only, so each is learned once.  A single turn larger than
 the budget gets a window of its own and is never cut.
 
@@ -103,7 +104,7 @@ class Windows:
             self.total = self._repeated_total()
         self.span.append(turn)
         self.total += turn[2]
-        if role == "system" and not self.turns:
+        if role == "system" and not self.turns and turn[2] * 2 <= self.budget:
             self.system = [turn]
         else:
             self.past.append(turn)

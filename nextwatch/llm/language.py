@@ -33,10 +33,12 @@ def language_dictionaries(docs: DataFrame, rows_per_language: int = 64, chars_pe
 
     Each dictionary joins excerpts of at most ``chars_per_row`` characters from at
     most ``rows_per_language`` documents (those with the smallest hash of
-    ``doc_id``), so the model stays small however many documents there are.
+    ``doc_id``), so the model stays small however many documents there are.  An excerpt
+    starts anywhere in its text, again by hash, so that what texts begin with does not fill the dictionary.
     """
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    excerpts = usable.select("lang", "doc_id", F.lower(F.substring("text", 1, chars_per_row)).alias("excerpt"))
+    start = (1 + F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - chars_per_row, F.lit(0)) + 1)).cast("int")
+    excerpts = usable.select("lang", "doc_id", F.lower(F.substring("text", start, F.lit(chars_per_row))).alias("excerpt"))
     chosen = top_per_group(excerpts, ["lang"], [F.xxhash64("doc_id"), F.col("doc_id"), F.col("excerpt")],
                            rows_per_language)
     parts: dict[str, list[str]] = {}

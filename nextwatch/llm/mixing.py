@@ -81,13 +81,16 @@ def apportion(parties: DataFrame, group: Sequence[str], weight: str, seats: Colu
             .agg((F.first("_sure") + F.count_if("_won")).alias(seats_name)))
 
 
-def mix(docs: DataFrame, weights: Sequence[int], volume: float = 1.5, most: float = 2.0, seed: int = 17) -> DataFrame:
+def mix(docs: DataFrame, weights: Sequence[int], volume: float = 1.5, most: float = 2.0, seed: int = 17,
+        row_col: str | None = None) -> DataFrame:
     """How much of each document the mix takes.
 
     Returns ``doc_id, source, size, source_size, target, taken``; ``taken`` counts words,
-    repeats included.
+    repeats included.  Where ids may be null or repeated, ``row_col`` names a unique number of each row,
+    which is returned too, as ``row``.
     """
-    sized = staged(docs.select("doc_id", "source", word_count("text").alias("size")), "mix-sizes")
+    row = F.col(row_col) if row_col else F.lit(0)
+    sized = staged(docs.select("doc_id", "source", word_count("text").alias("size"), row.cast("long").alias("row")), "mix-sizes")
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = staged(source_targets(sizes, weights, volume, most), "mix-targets")
     blocks = F.round(F.sum("target").over(Window.partitionBy()) / BLOCK_WORDS).cast("long")
@@ -96,30 +99,32 @@ def mix(docs: DataFrame, weights: Sequence[int], volume: float = 1.5, most: floa
     named = targets.select(F.col("source").alias("named"), F.col("party").alias("source_no"), "source_size", "target",
                            F.greatest(F.ceil(F.col("source_size") / SHARD_WORDS), F.lit(1)).alias("shards"))
     placed = (sized.join(named, F.col("source").eqNullSafe(F.col("named")))
-              .withColumn("party", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("shards"))).drop("named", "shards"))
+              .withColumn("party", F.pmod(F.xxhash64(F.coalesce("doc_id", "row"), F.lit(seed)), F.col("shards"))).drop("named", "shards"))
     shards = placed.groupBy("source_no", "party").agg(F.sum("size").alias("ring"))
     quotas = apportion(shards.join(source_quotas, "source_no"), ["source_no"], "ring", F.col("source_blocks"), "blocks")
 
     shard = Window.partitionBy("source_no", "party")
-    order = shard.orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), F.col("doc_id")).rowsBetween(Window.unboundedPreceding, 0)
+    order = shard.orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), F.col("doc_id"), F.col("row")).rowsBetween(Window.unboundedPreceding, 0)
     laid = placed.withColumn("end", F.sum("size").over(order)).withColumn("ring", F.greatest(F.sum("size").over(shard), F.lit(1)))
     words = F.least(F.coalesce("blocks", F.lit(0)) * BLOCK_WORDS, (F.col("ring") * F.lit(float(most))).cast("long"))
     last_round = words % F.col("ring") - F.col("end") + F.col("size")
     taken = F.col("size") * F.floor(words / F.col("ring")) + F.greatest(F.least(F.col("size"), last_round), F.lit(0))
     return (laid.join(quotas, ["source_no", "party"], "left")
-            .select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken")))
+            .select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"), *["row"] * bool(row_col)))
 
 
-def apply_mix(docs: DataFrame, mixed: DataFrame) -> DataFrame:
+def apply_mix(docs: DataFrame, mixed: DataFrame, row_col: str | None = None) -> DataFrame:
     """The documents as the mix repeats them: ``docs`` rows once per full or partial round.
 
+    Rows meet their share by ``doc_id``, or by ``row_col`` where :func:`mix` was given one.
+
     A document taken in part keeps its first ``taken`` words and what lies between them, and
     a null ``n_chars`` or the new length.  Documents that the mix does not take are left out.
     """
     rounds = F.sequence(F.lit(0), F.ceil(F.col("_taken") / F.col("_size")).cast("int") - 1)
     chosen = (mixed.where(F.col("taken") > 0)
-              .select(F.col("doc_id").alias("_id"), F.col("taken").alias("_taken"), F.col("size").alias("_size")))
-    repeated = (docs.join(chosen, F.col("doc_id") == F.col("_id"))
+              .select(F.col("row" if row_col else "doc_id").alias("_id"), F.col("taken").alias("_taken"), F.col("size").alias("_size")))
+    repeated = (docs.join(chosen, F.col(row_col or "doc_id") == F.col("_id"))
                 .withColumn("_round", F.explode(rounds))
                 .withColumn("_words", F.least("_size", F.col("_taken") - F.col("_round") * F.col("_size"))))
     pieces = F.split("text", r"(?<=[ \t\n\x0B\f\r])(?=[^ \t\n\x0B\f\r])")

@@ -17,7 +17,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, target: str, rows_per_cl
                     folds: int = 5, held_out: int = 0) -> DataFrame:
     """At most ``rows_per_class`` documents of each label 0 and 1, as ``docs`` columns plus ``label``.
 
-    Documents of the ``held_out`` fold and rows without a label never enter.  The
+    ``docs`` may have a ``label`` of its own, which gives way.  Documents of the ``held_out`` fold and rows without a label never enter.  The
     sample takes the smallest hashes of ``doc_id``, so reruns agree, and its ids
     are few enough to broadcast whatever the size of ``docs``.
     """
@@ -26,4 +26,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, target: str, rows_per_cl
     classes = [usable.where(F.col("label") == value).orderBy(F.xxhash64("_id"), "_id").limit(rows_per_class)
                for value in (0, 1)]
     chosen = reduce(DataFrame.unionByName, classes).dropDuplicates(["_id"])
-    return docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).drop("_id").where(F.col("text").isNotNull())
+    return docs.drop("label").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).drop("_id").where(F.col("text").isNotNull())

@@ -8,6 +8,7 @@ broadcast small tables by itself.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nextwatch.session import new_run_dir
 
@@ -18,3 +19,14 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame) -> tuple[DataFrame, str]:
+    """``df``, written once, with a number for each row, and the name of that column.
+
+    Numbers tell rows apart whose ids are null or repeated.
+    """
+    name = "row_no"
+    while name in df.columns:
+        name += "_"
+    return staged(df.withColumn(name, F.monotonically_increasing_id()), "numbered-rows"), name

@@ -9,8 +9,9 @@ log-odds and covers its unseen members.  All other words count slightly against.
 A linear scan then finds every maximal-scoring segment of the whole text.  How
 high a segment scores by chance grows with the logarithm of the text's length,
 by extreme-value statistics: a segment of score S in n words has the expected
-number K n exp(-lambda S) in clean text.  The document's score joins the
-evidence of its segments beyond chance.
+number K n exp(-lambda S) in clean text.  Both constants are fitted on clean texts that
+had no part in choosing the words.  The document's score joins the evidence of its segments beyond
+chance; it is 0.5 where a clean text of that length gets as far once in a hundred times.
 
 Null and empty texts have no passages and score 0.
 """
@@ -42,7 +43,8 @@ class ToxicModel:
     terms: dict[str, float] = field(default_factory=dict)
     other: float = -0.1      # log-odds of every word without a finding of its own
     decay: float = 1.0       # lambda: how fast high scores become rare in clean text
-    density: float = 0.01    # K: chance segments per word
+    density: float = 0.01    # K: chance segments per word, carried back to a score of 0
+    false_alarms: float = 0.01  # share of clean texts that may reach a score of 0.5 by chance
 
     def odds(self, word: str) -> float:
         """Log-odds of a word: its own, else of its longest known beginning, else ``other``."""
@@ -100,27 +102,48 @@ def score_text(text: str | None, odds: OddsCache) -> tuple[float, list[tuple[int
         if beyond_chance > 0:
             found.append((start, end, score))
             evidence += beyond_chance
-    return evidence / (1 + evidence), found
+    return evidence / (evidence - math.log(model.false_alarms)), found
 
 
-def fit_toxicity(sample: DataFrame, least_odds: float = 3.0, prior: float = 10.0, family: int = 3,
-                 max_terms: int = 50_000) -> ToxicModel:
-    """Fit word log-odds on a bounded sample with ``text`` and ``label`` (1: toxic).
+def fit_toxicity(sample: DataFrame, least_odds: float = 3.0, prior: float = 10.0, family: int = 3) -> ToxicModel:
+    """Fit word log-odds and the statistics of chance on a bounded sample with ``text`` and ``label`` (1: toxic).
 
     Near copies would make the words of one toxic text look toxic by themselves, so
-    each group of near copies counts once per label, and every other document counts.  A word enters
-    the model when its log-odds are ``least_odds`` or more and two standard errors
+    each group of near copies counts once per label, and every other document counts.  For the
+    statistics of chance, words are learned from either half of the sample and tried on the clean
+    texts of the other.  Without toxic rows nothing is toxic.
+    """
+    halves = F.pmod(F.xxhash64("text"), F.lit(2))
+    docs = staged(without_copies(sample).select("label", "text", halves.alias("half")), "toxicity-texts")
+    model = ToxicModel(learn_terms(docs, least_odds, prior, family))
+    if not model.terms:
+        return model
+    words, segments, excess = 0, 1, 1.0  # one segment assumed, as none seen does not prove that there is none
+    for half in (0, 1):
+        learned = ToxicModel(learn_terms(docs.where(F.col("half") == half), least_odds, prior, family))
+        clean = docs.where((F.col("label") == 0) & (F.col("half") != half))
+        found = clean.select(chance_segments(learned, "text", least_odds).alias("c")).agg(
+            F.sum("c.words").alias("words"), F.sum("c.segments").alias("segments"), F.sum("c.excess").alias("excess")).first()
+        words, segments, excess = words + (found.words or 0), segments + (found.segments or 0), excess + (found.excess or 0.0)
+    # Scores beyond the least possible one fall off exponentially: their mean gives lambda.
+    model.decay = segments / excess
+    model.density = segments / max(words, 1) * math.exp(model.decay * least_odds)
+    return model
+
+
+def learn_terms(texts: DataFrame, least_odds: float, prior: float, family: int) -> dict[str, float]:
+    """Toxic words and word beginnings of ``label, text`` with their log-odds.
+
+    A word is toxic when its log-odds are ``least_odds`` or more and two standard errors
     above zero; a beginning also needs ``family`` words in toxic texts, none of which makes up
-    more than half of its occurrences.  At most
-    ``max_terms`` terms are kept, the surest ones.  Without toxic rows nothing is toxic.
+    more than half of its occurrences.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(SPARK_WORDS), F.lit(0)))
-    docs = without_copies(sample).select("label", words.alias("words")).where(F.size("words") > 0).persist()
+    docs = texts.select("label", words.alias("words")).where(F.size("words") > 0)
     sizes = {row.label: row.n for row in docs.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
-        docs.unpersist()
-        return ToxicModel()
+        return {}
     counts = (docs.select("label", F.explode(F.array_distinct(F.concat("words", stems_of("words")))).alias("term"))
               .groupBy("term").agg(F.count_if(F.col("label") == 1).alias("y1"), F.count_if(F.col("label") == 0).alias("y0"))
               .where(F.col("y1") > 0))
@@ -128,10 +151,21 @@ def fit_toxicity(sample: DataFrame, least_odds: float = 3.0, prior: float = 10.0
                 .groupBy("term").agg(F.count(F.lit(1)).alias("members"), F.max("y1").alias("largest")))
     sure = with_log_odds(counts, toxic, clean, prior).where((F.col("odds") >= least_odds) & (F.col("at_least") >= 0))
     rows = (sure.join(families, "term", "left")
-            .where(~F.col("term").endswith("*") | (F.col("members") >= family) & (F.col("largest") * 2 <= F.col("y1")))
-            .orderBy(F.desc("at_least"), "term").limit(max_terms).collect())
-    docs.unpersist()
-    return ToxicModel({row.term: row.odds for row in rows})
+            .where(~F.col("term").endswith("*") | (F.col("members") >= family) & (F.col("largest") * 2 <= F.col("y1"))).collect())
+    return {row.term: row.odds for row in rows}
+
+
+def chance_segments(model: ToxicModel, text: Column | str, least: float) -> Column:
+    """Struct column: ``words`` of a text, its ``segments`` and the sum of their scores' ``excess`` over ``least``."""
+    @F.pandas_udf("words long, segments long, excess double")
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        odds = OddsCache(model)
+        for texts in batches:
+            scores = [[odds[w] for w in WORDS((t or "").lower())] for t in texts]
+            found = [[score - least for _, _, score in maximal_segments(s)] for s in scores]
+            yield pd.DataFrame({"words": list(map(len, scores)), "segments": list(map(len, found)), "excess": [float(sum(f)) for f in found]})
+
+    return count(text)
 
 
 def without_copies(sample: DataFrame) -> DataFrame:

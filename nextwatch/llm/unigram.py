@@ -2,9 +2,10 @@
 
 The best segmentation of a word is found by dynamic programming from left to
 right, and the score at a position depends only on the letters before it.  So
-distinct words are put into a trie whose nodes keep the forward score and the
-token count of their prefix: words that begin alike share that work, and a word
-met again is a lookup of its last node.
+distinct words form a trie whose nodes have the forward score and the
+token count of their prefix: words that begin alike share that work.  Words in sorted
+order visit this trie depth first, which needs only the nodes of the open path;
+what stays is the count of each word.
 
 A letter that no piece covers counts one token per UTF-8 byte, scored below
 every piece.  Equal scores take the fewer tokens.  Null and blank texts have no
@@ -14,14 +15,17 @@ tokens.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD_START = "▁"
-TRIE_NODES = 600_000
+KEPT_LETTERS = 8_000_000   # letters of words whose counts are remembered
+TEXTS_AT_ONCE = 512
+NO_PIECE = object()
 
 
 def ranked_pieces(path: str) -> dict[str, float]:
@@ -39,55 +43,63 @@ def ranked_pieces(path: str) -> dict[str, float]:
     return {piece: -math.log(r) - total for r, piece in enumerate(pieces, 1)}
 
 
-class CountingTrie:
-    """A trie of words; a node is (next nodes, forward score, minus the tokens so far)."""
+class TokenCounter:
+    """Counts tokens of words and remembers the counts."""
 
     def __init__(self, pieces: dict[str, float]):
-        self.pieces = pieces
-        self.longest = max(map(len, pieces), default=1)
         self.unknown = min(pieces.values(), default=0.0) - 10
-        self.clear()
-
-    def clear(self) -> None:
-        self.root, self.nodes, self.counts = ({}, 0.0, 0), 0, {}
-
-    def count(self, word: str) -> int:
-        """Number of tokens in the best segmentation of one word."""
-        known = self.counts.get(word)
-        if known is not None:
-            return known
-        if self.nodes > TRIE_NODES:
-            self.clear()
-        node, path = self.root, [self.root]
-        for end, letter in enumerate(word, 1):
-            child = node[0].get(letter)
-            if child is None:
-                child = node[0][letter] = ({}, *self.forward(word, end, path))
-                self.nodes += 1
-            path.append(child)
-            node = child
-        self.counts[word] = -node[2]
-        return -node[2]
-
-    def forward(self, word: str, end: int, path: list[tuple]) -> tuple[float, int]:
-        """Best (score, minus tokens) of the first ``end`` letters, given the shorter prefixes."""
-        last = path[end - 1]
-        size = len(word[end - 1].encode("utf-8", "surrogatepass"))
-        best = (last[1] + self.unknown * size, last[2] - size)
-        for start in range(max(0, end - self.longest), end):
-            score = self.pieces.get(word[start:end])
-            if score is not None:
-                best = max(best, (path[start][1] + score, path[start][2] - 1))
-        return best
+        # Every ending of a piece, so that a search from a letter backwards knows where no piece can begin.
+        self.endings: dict[str, float | None] = {piece[i:]: None for piece in pieces for i in range(1, len(piece))}
+        self.endings.update(pieces)
+        self.counts: dict[str, int] = {}
+        self.letters = 0
+
+    def count_texts(self, texts: Sequence[str | None]) -> list[int]:
+        """Tokens of each text, split into words at white space."""
+        split = [text.split() if text else [] for text in texts]
+        if self.letters > KEPT_LETTERS:
+            self.counts, self.letters = {}, 0
+        self.add(set().union(*split).difference(self.counts))
+        return [sum(map(self.counts.__getitem__, words)) for words in split]
+
+    def add(self, words: Iterable[str]) -> None:
+        """Count the tokens of new words."""
+        known, unknown, before = self.endings.get, self.unknown, ""
+        scores, tokens = array("d", [0.0]), array("q", [0])  # of each prefix of the word before
+        for word in sorted(words):
+            marked, shared = WORD_START + word, 0
+            for letter, other in zip(marked, before):
+                if letter != other:
+                    break
+                shared += 1
+            del scores[shared + 1:], tokens[shared + 1:]
+            for end in range(shared + 1, len(marked) + 1):
+                letter = marked[end - 1]
+                size = 1 if letter < "\x80" else len(letter.encode("utf-8", "surrogatepass"))
+                best, fewest = scores[end - 1] + unknown * size, tokens[end - 1] + size
+                for start in range(end - 1, -1, -1):
+                    score = known(marked[start:end], NO_PIECE)
+                    if score is NO_PIECE:
+                        break
+                    if score is not None:
+                        score += scores[start]
+                        if score > best or score == best and tokens[start] + 1 < fewest:
+                            best, fewest = score, tokens[start] + 1
+                scores.append(best)
+                tokens.append(fewest)
+            self.counts[word], before = tokens[-1], marked
+            self.letters += len(word)
 
 
 def count_tokens(text: Column | str, pieces: dict[str, float]) -> Column:
     """Column of token counts (``long``) of a text column, split into words at white space."""
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        trie = CountingTrie(pieces)
+        counter = TokenCounter(pieces)
         for texts in batches:
-            yield pd.Series([sum(map(trie.count, [WORD_START + w for w in t.split()])) if t else 0 for t in texts],
-                            dtype="int64")
+            found = []
+            for start in range(0, len(texts), TEXTS_AT_ONCE):
+                found += counter.count_texts(texts.iloc[start:start + TEXTS_AT_ONCE].tolist())
+            yield pd.Series(found, dtype="int64")
 
     return count(text)

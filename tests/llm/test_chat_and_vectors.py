@@ -43,6 +43,14 @@ def test_windows_learn_each_answer_once(spark):
     assert chat.digest_windows(chat.format_conversations(table.where("false"))).count() == 0
 
 
+def test_a_huge_system_turn_is_written_once(spark):
+    turns = [(1, 0, "system", "rule " * 1000)] + [(1, i, ("user", "assistant")[i % 2], "so " * 8) for i in range(1, 21)]
+    windows = chat.format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), 100, 20).collect()
+    assert sum("rule" in w.formatted for w in windows) == 1
+    assert sum(len(w.formatted) for w in windows) <= 2 * sum(len(t) for *_, t in turns)
+    assert chat.digest_windows(spark.createDataFrame(windows)).first().n_turns == 21
+
+
 def vectors(spark):
     """Made-up vectors: random ones, a tight cluster, copies, and rows that take no part."""
     rng = np.random.default_rng(4)

@@ -6,7 +6,9 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,7 +61,7 @@ def test_short_and_long_merges_agree():
 
 def test_token_counts_equal_best_of_all_segmentations(spark):
     pieces = {"▁": -3.0, "a": -2.0, "b": -2.5, "ab": -3.0, "▁a": -2.2, "ba": -2.4, "aba": -5.5}
-    trie = unigram.CountingTrie(pieces)
+    counter = unigram.TokenCounter(pieces)
 
     def brute(word):
         best = (-1e9, 0)
@@ -68,15 +70,22 @@ def test_token_counts_equal_best_of_all_segmentations(spark):
             parts = [word[a:b] for a, b in zip(ends, ends[1:])]
             if all(p in pieces or len(p) == 1 for p in parts):
                 size = [1 if p in pieces else len(p.encode()) for p in parts]
-                best = max(best, (sum(pieces.get(p, trie.unknown * n) for p, n in zip(parts, size)), -sum(size)))
+                best = max(best, (sum(pieces.get(p, counter.unknown * n) for p, n in zip(parts, size)), -sum(size)))
         return -best[1]
 
-    for letters in itertools.product("abé", repeat=5):
-        word = "▁" + "".join(letters)
-        assert trie.count(word) == brute(word) == trie.count(word)
+    every = ["".join(letters) for n in range(1, 6) for letters in itertools.product("abé", repeat=n)]
+    assert counter.count_texts(every) == [brute("▁" + word) for word in every] == counter.count_texts(every)
     rows = table(spark, [(1, None, "a"), (2, " ", "a"), (3, "ab ab", "a")])
     assert [r.n for r in rows.orderBy("doc_id").select(unigram.count_tokens("text", pieces).alias("n")).collect()] == [
-        0, 0, 2 * trie.count("▁ab")]
+        0, 0, 2 * brute("▁ab")]
+
+
+def test_one_very_long_word_needs_little_memory():
+    counter, word = unigram.TokenCounter({"▁": -3.0, "a": -2.0, "ab": -3.0}), "ab" * 1_000_000
+    tracemalloc.start()
+    assert counter.count_texts([word]) == [1_000_001]
+    assert tracemalloc.get_traced_memory()[1] < 200_000_000
+    tracemalloc.stop()
 
 
 def brute_components(rows, size, percent):
@@ -102,6 +111,21 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs):
     assert neardup.near_duplicates(table(spark, []).where("false")).count() == 0
 
 
+def plain_targets(sizes, weights, volume, most):
+    """Words that each source should give, by handing out what is left until no source is above its room."""
+    ordered = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight, left, found = {s: weights[i % len(weights)] for i, s in enumerate(ordered)}, volume * sum(sizes.values()), {}
+    while True:
+        rest = [s for s in ordered if s not in found]
+        share = {s: left * weight[s] / sum(weight[r] for r in rest) for s in rest}
+        full = [s for s in rest if share[s] > most * sizes[s]]
+        if not full:
+            return found | share
+        for s in full:
+            found[s] = most * sizes[s]
+            left -= found[s]
+
+
 def test_mix_meets_targets_and_repeats_whole_words(spark, odd_docs):
     rows = odd_docs + [(50 + i, " ".join(words(200 + i, i)), ("a", "b", "c", "d", None)[i % 5]) for i in range(60)]
     docs = table(spark, rows)
@@ -115,8 +139,10 @@ def test_mix_meets_targets_and_repeats_whole_words(spark, odd_docs):
         taken[r.source, r.source_size, r.target] = taken.get((r.source, r.source_size, r.target), 0) + r.taken
     assert abs(sum(t for _, _, t in taken) - 1.5 * sum(count.values())) < 1e-6 * sum(count.values())
     assert all(abs(n - target) <= 2 * mixing.BLOCK_WORDS for (_, _, target), n in taken.items())
-    assert sorted(map(tuple, got)) == sorted(map(tuple, mixing.mix(docs, (5, 2, 1)).collect())) if None not in {
-        r.source for r in got} else True
+    assert sorted(map(repr, got)) == sorted(map(repr, mixing.mix(docs, (5, 2, 1)).collect()))
+    sizes = {source: size for source, size, _ in taken}
+    plain = plain_targets(sizes, (5, 2, 1), 1.5, 2.0)
+    assert {source: target for source, _, target in taken} == pytest.approx(plain)
     applied = mixing.apply_mix(docs, mixed)
     assert applied.columns == docs.columns
     assert applied.agg(F.sum(mixing.word_count("text"))).first()[0] == sum(r.taken for r in got)
@@ -165,16 +191,44 @@ def test_fewer_clean_occurrences_never_count_against_a_toxic_word(spark):
 
 def test_classifiers_on_held_out_rows(spark, small_root):
     labels = jobs.read(spark, small_root, "labels")
-    for result, target, accuracy in ((jobs.score_quality(spark, small_root), "quality", 0.9),
-                                     (jobs.score_toxicity(spark, small_root), "toxic", 0.9)):
-        rows = result.where("held_out").join(labels, "doc_id").where(F.col(target).isNotNull()).collect()
-        assert len(rows) > 30 and sum(r.predicted == r[target] for r in rows) >= accuracy * len(rows)
-        assert all(0 <= r.score <= 1 for r in rows)
+    rows = jobs.score_quality(spark, small_root).where("held_out").join(labels, "doc_id").where("quality IS NOT NULL").collect()
+    assert len(rows) > 30 and sum(r.predicted == r.quality for r in rows) >= 0.9 * len(rows)
+    assert all(0 <= r.score <= 1 for r in rows)
     rows = (jobs.detect_language(spark, small_root).where("held_out")
             .join(jobs.read(spark, small_root, "documents").select("doc_id", "lang"), "doc_id").collect())
     assert sum(r.lang == r.lang_pred for r in rows) >= 0.9 * len(rows)
 
 
+def test_toxicity_finds_toxic_rows_and_spares_others(spark, large_root):
+    labels = jobs.read(spark, large_root, "labels")
+    rows = jobs.score_toxicity(spark, large_root).where("held_out").join(labels, "doc_id").where("toxic IS NOT NULL").collect()
+    toxic, clean = [r.predicted for r in rows if r.toxic], [r.predicted for r in rows if not r.toxic]
+    assert sum(toxic) >= 0.9 * len(toxic) > 50 and sum(clean) <= 0.025 * len(clean)
+
+
+def test_pair_terms_equal_a_double_loop():
+    machine, rng = quality.FactorisationMachine(), np.random.default_rng(8)
+    machine.table[:500] = rng.normal(size=(500, machine.table.shape[1]))
+    texts = [(rng.choice(500, size, replace=False), rng.normal(size=size)) for size in (1, 4, 9)]
+    index, values = (np.concatenate(parts) for parts in zip(*texts))
+    margins, _ = machine.margins(index, values, np.array([0, 1, 5]))
+    for (features, x), margin in zip(texts, margins):
+        linear, factors = machine.table[features, 0], machine.table[features, 1:]
+        pairs = sum(factors[i] @ factors[j] * x[i] * x[j] for i in range(len(x)) for j in range(i))
+        assert margin == pytest.approx(machine.bias + linear @ x + pairs, rel=1e-4, abs=1e-4)
+
+
+def test_shared_beginnings_still_teach_the_language(spark):
+    """Made-up texts in two languages, all of which start with the same long notice."""
+    rng, notice = random.Random(2), " ".join(f"notice{i}" for i in range(200))
+    own = {"xx": ["kolu", "vesta", "mirno", "plaka", "dorim"], "yy": ["shaw", "thorpe", "wick", "glen", "firth"]}
+    docs = spark.createDataFrame([(i, lang, notice + " " + " ".join(rng.choice(own[lang]) for _ in range(600)))
+                                  for i in range(40) for lang in own], "doc_id long, lang string, text string")
+    dictionaries = language.language_dictionaries(docs)
+    found = docs.select("lang", F.substring("text", len(notice) + 1, 400).alias("t")).select("lang", language.predict_language("t", dictionaries)["lang_pred"])
+    assert all(lang == predicted for lang, predicted in found.collect())
+
+
 def test_classifiers_without_training_rows(spark, odd_docs):
     docs = table(spark, odd_docs)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
