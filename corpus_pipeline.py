@@ -10,6 +10,11 @@ stage before it kept.  All but the last return the columns of ``documents``:
 5. ``bpe``           turns the texts into token ids.
 
 ``run`` writes every stage as a Parquet table and hands it to the next.
+
+Decisions hold for rows, not for ids: documents whose ids are null or repeated are each judged by
+themselves, equal rows count as copies, and columns other than those of ``documents`` come along, whatever
+their names.  Null and empty texts pass the first three stages and have no words to mix.  An empty table
+stays empty.
 """
 
 from __future__ import annotations
@@ -18,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextwatch.llm import bpe, jobs, mixing, neardup, quality, toxicity
-from nextwatch.llm.staging import staged
+from nextwatch.llm.staging import numbered, staged
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,14 +39,17 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
-    dropped = staged(neardup.near_duplicates(docs, shingle=5).where(~F.col("kept")).select("doc_id").distinct(), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies, the first in the table."""
+    rows, row = numbered(docs)
+    groups = neardup.near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), shingle=5)
+    dropped = staged(groups.where(~F.col("kept")).select(F.col("doc_id").alias(row)), "dropped")
+    return rows.join(dropped, row, "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often and as far as the mix of sources takes them."""
-    return mixing.apply_mix(docs, staged(mixing.mix(docs, jobs.MIX_WEIGHTS), "mix"))
+    rows, row = numbered(docs)
+    return mixing.apply_mix(rows, staged(mixing.mix(rows, jobs.MIX_WEIGHTS, row_col=row), "mix"), row).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

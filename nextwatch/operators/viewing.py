@@ -71,7 +71,7 @@ def continue_watching(deduped: DataFrame, titles: DataFrame, current_list: DataF
     latest = latest_per_key(played.select("user_id", "anime_id", "ts", "event_id", "action", "episode"),
                             ["user_id", "anime_id"], ["ts", "event_id"])
     following = latest.select("user_id", "anime_id", F.col("ts").alias("last_ts"),
-                              (F.col("episode") + (F.col("action") == "complete").cast("int")).alias("next_episode"))
+                              (F.col("episode").cast("long") + (F.col("action") == "complete").cast("int")).alias("next_episode"))
     lengths = titles.where(F.col("episodes") >= 1).select("anime_id", "episodes")
     finished = current_list.where(F.col("status").isin(*FINISHED_STATUSES)).select("user_id", "anime_id")
     open_titles = (following.join(lengths, "anime_id", "left")

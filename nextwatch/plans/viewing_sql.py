@@ -53,7 +53,7 @@ FROM (SELECT month, sum(n) AS n FROM tc GROUP BY month) e LEFT JOIN td USING (mo
 
 CONTINUE_WATCHING_JOB_SQL = f"""WITH {_BASE}, {_CURRENT_LIST},
 latest AS (
-  SELECT user_id, anime_id, ts AS last_ts, CAST(episode + (action = 'complete')::INT AS INTEGER) AS next_episode FROM (
+  SELECT user_id, anime_id, ts AS last_ts, CAST(episode + (action = 'complete')::INT AS BIGINT) AS next_episode FROM (
     SELECT *, row_number() OVER (PARTITION BY user_id, anime_id ORDER BY ts DESC, event_id DESC) AS rn FROM act_all
     WHERE episode IS NOT NULL AND action IN ('start', 'progress', 'complete'))
   WHERE rn = 1)

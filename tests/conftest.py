@@ -35,6 +35,11 @@ def small_root() -> str:
     return str(data_root() / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_root() -> str:
+    return str(data_root() / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_root() -> str:
     """Small tables with nulls, repeated rows and repeated keys (next to the sf folders)."""
