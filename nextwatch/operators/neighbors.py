@@ -12,7 +12,7 @@ come from the bounded catalog and are spread over tasks by slicing hot tags.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextwatch.functions.pairs import pairs_within_groups
@@ -56,12 +56,24 @@ def audiences(history: DataFrame) -> DataFrame:
     return history.groupBy(F.col("anime_id").alias("x")).agg(F.count(F.lit(1)).alias("a"))
 
 
-def neighbors_from_counts(counts: DataFrame, audience: DataFrame, n: int = 20) -> DataFrame:
-    """The neighbor table of :func:`cooccurrence_neighbors` from its pair counts and audiences."""
+def pair_similarities(counts: DataFrame, audience: DataFrame) -> DataFrame:
+    """Cosine similarity of every counted pair: ``x, y, sim`` with x < y."""
     both = counts.join(audience, "x").join(audience.withColumnsRenamed({"x": "y", "a": "b"}), "y")
     ab = F.col("a").cast("double") * F.col("b").cast("double")
     sim = F.floor(F.col("c").cast("double") / F.sqrt(ab) * F.lit(1_000_000.0) + F.lit(0.5)).cast("long")
-    return _keep_top(_mirror(both.select("x", "y", sim.alias("sim")), ["sim"]), n)
+    return both.select("x", "y", sim.alias("sim"))
+
+
+def neighbors_from_counts(counts: DataFrame, audience: DataFrame, n: int = 20) -> DataFrame:
+    """The neighbor table of :func:`cooccurrence_neighbors` from its pair counts and audiences."""
+    return _keep_top(_mirror(pair_similarities(counts, audience), ["sim"]), n)
+
+
+def genre_similarity(a: Column, b: Column) -> Column:
+    """Jaccard similarity of two feature sets, as in :func:`jaccard_neighbors`; 0 without a shared feature."""
+    shared = F.size(F.array_intersect(a, b))
+    union = F.greatest(F.size(a) + F.size(b) - shared, F.lit(1))
+    return F.call_function("div", shared.cast("long") * 1_000_000, union.cast("long"))
 
 
 def jaccard_neighbors(features: DataFrame, n: int = 20, block_col: str | None = None,
