@@ -10,7 +10,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextwatch.operators import evaluation, scoring
+from nextwatch.operators import evaluation, resampling, scoring
 from nextwatch.operators import events as ev
 from nextwatch.operators import interactions as inter
 from nextwatch.operators.popularity import popular_items
@@ -122,15 +122,49 @@ def offline_evaluation_job(spark: SparkSession, root: str, out_dir: str | None =
     return metrics
 
 
+def _popular_unseen(users: DataFrame, train: DataFrame, popular: DataFrame, k: int) -> DataFrame:
+    """The most popular titles that each of ``users`` has not seen: the lists of the popularity baseline."""
+    no_scores = train.select("user_id", "anime_id", F.lit(0).cast("long").alias("score")).limit(0)
+    return scoring.recommend_next(users, no_scores, train, popular, k)
+
+
 def popularity_baseline_metrics(spark: SparkSession, root: str, k: int = K) -> DataFrame:
     """Metrics of recommending the most popular titles (from training data) not yet seen."""
     split = inter.split_interactions(_activity(spark, root), CUTOFF)
     train, test = inter.train_side(split), inter.holdout_side(split)
-    no_scores = train.select("user_id", "anime_id", F.lit(0).cast("long").alias("score")).limit(0)
-    recs = scoring.recommend_next(users_of(test), no_scores, train, popular_items(train), k)
+    recs = _popular_unseen(users_of(test), train, popular_items(train), k)
     return evaluation.mean_metrics(evaluation.ranking_metrics_per_user(recs, test, k))
 
 
+def evaluation_bounds_job(spark: SparkSession, root: str, out_dir: str | None = None, k: int = K,
+                          resamples: int = 2000, seed: int = 7) -> DataFrame:
+    """95% bounds on the hybrid's offline metrics and on its gain over the popularity baseline, one row per metric.
+
+    Both recommenders are fitted once on activity before the cutoff; the bounds come from resampled test viewers.
+    Writes the per-viewer metrics to ``<out_dir>/per_user``.  Without test viewers every number is 0.
+    """
+    out_dir = out_dir or new_run_dir(spark, "evaluation-bounds")
+    fitted, test = _fit_before(spark, root, CUTOFF, None, new_run_dir(spark, "evaluation-bounds-fit"))
+    users, names = users_of(test), ["precision", "recall", "ndcg"]
+    hybrid = evaluation.ranking_metrics_per_user(hybrid_recommend(fitted, users, k), test, k)
+    popular = evaluation.ranking_metrics_per_user(_popular_unseen(users, fitted.interactions, fitted.popular, k), test, k)
+    (hybrid.select("user_id", *names)
+     .join(popular.select("user_id", *[F.col(m).alias(f"popular_{m}") for m in names]), "user_id")
+     .select("*", *[(F.col(m) - F.col(f"popular_{m}")).alias(f"gain_{m}") for m in names])
+     .write.mode("overwrite").parquet(f"{out_dir}/per_user"))
+    per_user = spark.read.parquet(f"{out_dir}/per_user")
+    varying = [*names, *[f"gain_{m}" for m in names]]
+    limits = resampling.bounds(resampling.resampled_means(per_user, varying, resamples, seed), varying)
+    means = per_user.agg(F.count(F.lit(1)).alias("n_users"), *[
+        F.coalesce(F.avg(c), F.lit(0.0)).alias(c) for m in names for c in (m, f"popular_{m}")])
+    row = {**means.first().asDict(), **limits.first().asDict()}
+    return spark.createDataFrame(
+        [(m, row["n_users"], row[m], row[f"{m}_lower"], row[f"{m}_upper"], row[f"popular_{m}"], row[f"gain_{m}_lower"],
+          row[f"gain_{m}_upper"]) for m in names],
+        "metric string, n_users long, hybrid double, hybrid_lower double, hybrid_upper double, popularity double, "
+        "gain_lower double, gain_upper double")
+
+
 def random_baseline_precision(spark: SparkSession, root: str, k: int = K) -> DataFrame:
     split = inter.split_interactions(_activity(spark, root), CUTOFF)
     return evaluation.random_baseline_precision(inter.train_side(split), inter.holdout_side(split), k)
