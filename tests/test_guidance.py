@@ -61,9 +61,11 @@ def test_without_weight_on_similarity_lists_are_the_plain_ones(spark, tiny_root)
 
 def test_equal_gains_go_to_the_smaller_id(spark):
     """Made-up titles: two alike, one different, and one without genres."""
-    rows = [(1, 5, 900, ["a"]), (1, 4, 900, ["a"]), (1, 9, 800, ["b"]), (1, 7, 800, []), (2, 3, 1, [])]
-    scored = spark.createDataFrame(rows, "user_id long, anime_id long, score long, features array<string>")
-    found = varied_choice(scored, 3, 70, 30).orderBy("user_id", "rank").collect()
-    assert [tuple(r) for r in found] == [(1, 1, 4, 900), (1, 2, 7, 800), (1, 3, 9, 800), (2, 1, 3, 1)]
-    sims = scored.select(genre_similarity(scored.features, scored.features)).collect()
-    assert [r[0] for r in sims] == [1_000_000] * 3 + [0, 0]
+    scored = spark.createDataFrame([(1, 5, 900), (1, 4, 900), (1, 9, 800), (1, 7, 800), (2, 3, 1)], "user_id long, anime_id long, score long")
+    features = spark.createDataFrame([(5, ["a"]), (4, ["a"]), (9, ["b"]), (7, [])], "anime_id long, features array<string>")
+    for rows_per_block in (1, 100):
+        found = varied_choice(scored, features, 3, 70, 30, rows_per_block).orderBy("user_id", "rank").collect()
+        assert [tuple(r) for r in found] == [(1, 1, 4, 900), (1, 2, 7, 800), (1, 3, 9, 800), (2, 1, 3, 1)]
+    assert varied_choice(scored.limit(0), features, 3, 70, 30).count() == 0
+    sims = features.select(genre_similarity(features.features, features.features)).collect()
+    assert [r[0] for r in sims] == [1_000_000] * 3 + [0]
