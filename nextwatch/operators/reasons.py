@@ -12,11 +12,11 @@ from nextwatch.operators.neighbors import audiences, genre_similarity
 from nextwatch.operators.scoring import SCALE
 
 
-def strongest_reasons(recs: DataFrame, seen: DataFrame, neighbor_tables: Mapping[str, DataFrame], scores: DataFrame,
+def strongest_reasons(recs: DataFrame, seen: DataFrame, neighbor_tables: Mapping[str, DataFrame], tops: DataFrame,
                       weights: Mapping[str, int]) -> DataFrame:
     """For each recommendation the seen title that contributed most: ``user_id, rank, anime_id, reason_id, contribution``.
 
-    ``scores`` is the viewers' wide score table.  A seen title contributes, per neighbor table that lists the
+    ``tops`` holds each viewer's greatest score from a table as ``top_<name>``, in one or more rows.  A seen title contributes, per neighbor table that lists the
     recommended title as its neighbor, ``weight * (sim * 1e6 div top)``, where ``top`` is the viewer's greatest
     score from that table.  Ties go to the smaller id; popular fill has no reason.
     """
@@ -26,7 +26,7 @@ def strongest_reasons(recs: DataFrame, seen: DataFrame, neighbor_tables: Mapping
         part = table.select(F.col("anime_id").alias("reason_id"), F.col("neighbor_id").alias("anime_id"), *sims)
         pairs = part if pairs is None else pairs.unionByName(part)
     pairs = pairs.groupBy("reason_id", "anime_id").agg(*[F.max(f"sim_{m}").alias(f"sim_{m}") for m in neighbor_tables])
-    tops = scores.groupBy("user_id").agg(*[F.max(f"score_{m}").alias(f"top_{m}") for m in neighbor_tables])
+    tops = tops.groupBy("user_id").agg(*[F.max(f"top_{m}").alias(f"top_{m}") for m in neighbor_tables])
     terms = [f"coalesce({int(weights[m])} * (sim_{m} * {SCALE} DIV nullif(top_{m}, 0)), 0)" for m in neighbor_tables]
     best = (recs.where(F.col("origin") == "model").select("user_id", "anime_id")
             .join(seen.select("user_id", F.col("anime_id").alias("reason_id")), "user_id")
