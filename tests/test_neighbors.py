@@ -37,3 +37,12 @@ def test_pairs_are_not_shuffled(spark):
     history = spark.createDataFrame([(v, t) for v in range(9) for t in range(9)], "user_id long, anime_id long")
     plan = neighbors.pair_counts(history)._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate [x" not in plan and "repartition" in plan.lower()
+
+
+def test_slices_follow_viewers_pairs_and_not_the_catalog(spark, monkeypatch):
+    """Many titles that nobody watches together need no cells and no further slices."""
+    monkeypatch.setattr(neighbors, "CELLS_PER_SLICE", 5000)
+    history = spark.createDataFrame([(v, v) for v in range(1000)] + [(5, 6)], "user_id long, anime_id long")
+    counts = neighbors.pair_counts(history)
+    assert [tuple(r) for r in counts.collect()] == [(5, 6, 1)]
+    assert counts.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
