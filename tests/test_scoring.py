@@ -1,5 +1,6 @@
 """Scores and blends by blocks of viewers against a plain loop."""
 
+import re
 from collections import defaultdict
 
 from nextwatch.operators import scoring
@@ -64,3 +65,11 @@ def test_blends_keep_the_best_titles_of_each_weighting(spark):
                 kth = scored[min(k or len(scored), len(scored)) - 1][0]
                 wanted |= {(u, y, -s) for place, (s, y) in enumerate(scored) if k is None or place < k or s - kth <= reach}
             assert {(r.user_id, r.anime_id, r.score) for r in rows if r.blend == i} == wanted
+
+
+def test_neighbors_travel_once_to_each_block(spark):
+    """Viewers of a block who have seen the same title share its neighbors."""
+    seen, tables = _inputs(spark)
+    for broadcast in (1000, 0):
+        plan = scoring.neighbor_scores(seen, tables, broadcast)._jdf.queryExecution().optimizedPlan().toString()
+        assert re.search(r"Aggregate \[anime_id#\d+L, block#\d+\]", plan)
