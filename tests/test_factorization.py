@@ -154,3 +154,7 @@ def test_refresh_leaves_the_model_and_serves_active_viewers(spark, tiny_root, tm
     assert served <= active and len(served) > 0.9 * len(active) and served - known
     assert got.join(current, ["user_id", "anime_id"]).count() == 0 and got.where("score <= 0").count() == 0
     assert got.groupBy("user_id").agg(F.max("rank").alias("m"), F.count("*").alias("n")).where("m <> n OR n > 100").count() == 0
+
+
+def test_titles_are_copied_to_few_blocks_of_viewers():
+    assert [fz.viewers_per_block(n, 12) for n in (1000, 1_500_000, 9_000_000)] == [4096, 31_250, 65_536]
