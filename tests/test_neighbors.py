@@ -8,6 +8,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from nextwatch.operators import neighbors
 
@@ -46,3 +47,30 @@ def test_slices_follow_viewers_pairs_and_not_the_catalog(spark, monkeypatch):
     counts = neighbors.pair_counts(history)
     assert [tuple(r) for r in counts.collect()] == [(5, 6, 1)]
     assert counts.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("longest", [10, 2])
+def test_content_neighbors_equal_comparing_all_titles(spark, monkeypatch, longest):
+    """Random feature sets in two blocks, some with more features than have their subsets looked up."""
+    monkeypatch.setattr(neighbors, "MAX_FEATURES", longest)
+    rng = random.Random(5)
+    sets = {i * 7: (sorted(rng.sample("abcdef", rng.randrange(0, 6))), rng.choice(["x", "y", None])) for i in range(120)}
+    features = spark.createDataFrame([(i, f, len(f), b) for i, (f, b) in sets.items()],
+                                     "anime_id long, features array<string>, n_features int, studio string")
+    for block in (None, "studio"):
+        expected = set()
+        for x, (f, b) in sets.items():
+            sims = {y: len({*f} & {*g}) * 1_000_000 // len({*f, *g}) for y, (g, c) in sets.items()
+                    if y != x and {*f} & {*g} and (block is None or (b is not None and b == c))}
+            expected |= {(x, y, sims[y]) for y in sorted(sims, key=lambda y: (-sims[y], y))[:4]}
+        assert {tuple(r) for r in neighbors.jaccard_neighbors(features, 4, block).collect()} == expected
+
+
+def test_content_neighbors_of_a_large_studio(spark):
+    """A tag that 100,000 titles of one studio share makes five billion pairs, which are not formed."""
+    titles = spark.range(100_000).select(F.col("id").alias("anime_id"), F.lit("s").alias("studio"),
+                                         F.expr("if(id % 2 = 0, array('drama', 'war'), array('drama'))").alias("features"))
+    near = neighbors.jaccard_neighbors(titles.withColumn("n_features", F.size("features")), 2, "studio")
+    assert near.count() == 200_000
+    assert {tuple(r) for r in near.where("anime_id in (0, 99999)").collect()} == {
+        (0, 2, 1_000_000), (0, 4, 1_000_000), (99999, 1, 1_000_000), (99999, 3, 1_000_000)}
