@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextwatch.functions.sizing import broadcast_if_small
 from nextwatch.operators.neighbors import audiences, genre_similarity
-from nextwatch.operators.scoring import SCALE
+from nextwatch.operators.scoring import SCALE, by_blocks
 
 
 def strongest_reasons(recs: DataFrame, seen: DataFrame, neighbor_tables: Mapping[str, DataFrame], tops: DataFrame,
@@ -18,24 +21,50 @@ def strongest_reasons(recs: DataFrame, seen: DataFrame, neighbor_tables: Mapping
 
     ``tops`` holds each viewer's greatest score from a table as ``top_<name>``, in one or more rows.  A seen title contributes, per neighbor table that lists the
     recommended title as its neighbor, ``weight * (sim * 1e6 div top)``, where ``top`` is the viewer's greatest
-    score from that table.  Ties go to the smaller id; popular fill has no reason.
+    score from that table.  Ties go to the smaller id; popular fill has no reason.  Seen titles meet their neighbors in
+    blocks of viewers, so no row is made for each pair of a seen and a recommended title.
     """
-    pairs = None
-    for name, table in neighbor_tables.items():
-        sims = [(F.col("sim") if name == m else F.lit(None)).cast("long").alias(f"sim_{m}") for m in neighbor_tables]
-        part = table.select(F.col("anime_id").alias("reason_id"), F.col("neighbor_id").alias("anime_id"), *sims)
-        pairs = part if pairs is None else pairs.unionByName(part)
-    pairs = pairs.groupBy("reason_id", "anime_id").agg(*[F.max(f"sim_{m}").alias(f"sim_{m}") for m in neighbor_tables])
-    tops = tops.groupBy("user_id").agg(*[F.max(f"top_{m}").alias(f"top_{m}") for m in neighbor_tables])
-    terms = [f"coalesce({int(weights[m])} * (sim_{m} * {SCALE} DIV nullif(top_{m}, 0)), 0)" for m in neighbor_tables]
-    best = (recs.where(F.col("origin") == "model").select("user_id", "anime_id")
-            .join(seen.select("user_id", F.col("anime_id").alias("reason_id")), "user_id")
-            .join(broadcast_if_small(pairs), ["reason_id", "anime_id"]).join(tops, "user_id")
-            .withColumn("contribution", F.expr(" + ".join(terms)))
-            .groupBy("user_id", "anime_id")
-            .agg(F.max(F.struct("contribution", (-F.col("reason_id")).alias("tie"))).alias("best")))
-    return recs.join(best, ["user_id", "anime_id"], "left").select(
-        "user_id", "rank", "anime_id", (-F.col("best.tie")).alias("reason_id"), "best.contribution")
+    names = list(neighbor_tables)
+    tops = tops.groupBy("user_id").agg(*[F.max(f"top_{m}").alias(f"top_{m}") for m in names])
+    model = recs.where((F.col("origin") == "model") & F.col("user_id").isNotNull())
+    # Each recommended title comes along once per neighbor table, with the viewer's greatest score from it.
+    wanted = {f"wanted_{m}": model.join(tops, "user_id").select("user_id", "anime_id", F.coalesce(f"top_{m}", F.lit(0)).alias("score")) for m in names}
+
+    def strongest(rows: pa.Table) -> pa.Table:
+        users = rows["user_id"].combine_chunks().dictionary_encode(null_encoding="encode")
+        viewer = users.indices.to_numpy().astype(np.int64)
+
+        def listed(name: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            ids, values = (rows[f"{kind}_{name}"].combine_chunks() for kind in ("ids", "sims"))
+            return np.repeat(np.arange(len(viewer)), ids.value_lengths().to_numpy()), ids.flatten().to_numpy(), values.flatten().to_numpy()
+
+        found = []
+        for name in names:
+            row, title, top = listed(f"wanted_{name}")
+            titles = np.unique(title)
+            pairs = viewer[row] * len(titles) + np.searchsorted(titles, title)
+            order = np.argsort(pairs)
+            pairs, top = pairs[order], top[order]
+            row, title, sim = listed(name)
+            if not len(pairs) or not len(title):
+                continue
+            place = np.minimum(np.searchsorted(titles, title), len(titles) - 1)
+            pair = viewer[row] * len(titles) + place
+            at = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
+            hits = np.flatnonzero((titles[place] == title) & (pairs[at] == pair))
+            share = np.where(top[at[hits]] > 0, int(weights[name]) * (sim[hits] * SCALE // np.maximum(top[at[hits]], 1)), 0)
+            found.append(pd.DataFrame({"viewer": viewer[row[hits]], "anime_id": title[hits],
+                                       "reason_id": rows["anime_id"].take(pa.array(row[hits])).to_numpy(), "contribution": share}))
+        if not found:
+            return pa.table({c: pa.array([], pa.int64()) for c in ("user_id", "anime_id", "reason_id", "contribution")})
+        best = (pd.concat(found).groupby(["viewer", "anime_id", "reason_id"], as_index=False)["contribution"].sum()
+                .sort_values(["viewer", "anime_id", "contribution", "reason_id"], ascending=[True, True, False, True])
+                .drop_duplicates(["viewer", "anime_id"]))
+        return pa.table({"user_id": users.dictionary.take(pa.array(best["viewer"].to_numpy())),
+                         **{c: best[c].to_numpy() for c in ("anime_id", "reason_id", "contribution")}})
+
+    best = by_blocks(seen, neighbor_tables, wanted, strongest, "user_id long, anime_id long, reason_id long, contribution long")
+    return recs.join(best, ["user_id", "anime_id"], "left").select("user_id", "rank", "anime_id", "reason_id", "contribution")
 
 
 def order_planned(planned: DataFrame, interactions: DataFrame, together: DataFrame, features: DataFrame,
